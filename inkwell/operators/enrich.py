@@ -64,18 +64,18 @@ def first_calls(replies: DataFrame) -> DataFrame:
 def label_with_replies(records: DataFrame, calls: DataFrame) -> DataFrame:
     """Attach category, summary and reliability from recorded calls by uuid.
 
-    Records without a call, or whose call failed, get the error labels. Records
-    with a NULL uuid skip the join, so they never pile into one shuffle
-    partition; AQE splits a hot uuid's partition at runtime.
+    Records without a call, or whose call failed, get the error labels. A record
+    with a NULL uuid joins on a unique key that matches no call, so NULL keys
+    spread over all partitions instead of piling into one; AQE splits a hot
+    uuid's partition at runtime. The records are read once.
     """
-    keyed = records.where(F.col("uuid").isNotNull())
-    unkeyed = records.where(F.col("uuid").isNull())
-    labelled = (keyed.join(calls.select("uuid", "reply"), "uuid", "left")
-                .withColumn("_labels", labels_or_error(F.col("reply"))).drop("reply"))
-    unlabelled = unkeyed.withColumn("_labels", error_labels())
-    both = labelled.unionByName(unlabelled)
-    return both.select("*", *[F.col(f"_labels.{c}").alias(c) for c in ("category", "summary", "reliability")]
-                       ).drop("_labels")
+    never_matches = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in records.columns]).cast("string"))
+    keyed = records.withColumn("_key", F.coalesce(F.col("uuid"), never_matches))
+    replies = calls.select(F.col("uuid").alias("_key"), "reply")
+    labelled = (keyed.join(replies, "_key", "left")
+                .withColumn("_labels", labels_or_error(F.col("reply"))).drop("reply", "_key"))
+    return labelled.select("*", *[F.col(f"_labels.{c}").alias(c) for c in ("category", "summary", "reliability")]
+                           ).drop("_labels")
 
 
 def request_results(replies: DataFrame) -> DataFrame:

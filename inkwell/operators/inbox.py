@@ -83,21 +83,26 @@ def scan_skip_reason(path: Column, root: Column, length: Column) -> Column:
 
 
 def classify_scan(listing: DataFrame, inboxes: DataFrame) -> DataFrame:
-    """Distinct file versions with their inbox and the scan's skip reason."""
-    files = assign_inbox(distinct_files(listing), inboxes)
+    """Listing rows with their inbox and the scan's skip reason. Both depend on the
+    row alone, so they are computed before any shuffle."""
+    files = assign_inbox(listing, inboxes)
     return files.withColumn("skip_reason", scan_skip_reason(F.col("path"), F.col("root"), F.col("length")))
 
 
 def scan_files(listing: DataFrame, inboxes: DataFrame) -> DataFrame:
     """Files a batch scan of the watched folders takes: directly inside an inbox
-    root, not hidden, not empty. Keeps every listing column plus inbox columns."""
-    return classify_scan(listing, inboxes).where(F.col("skip_reason").isNull()).drop("skip_reason")
+    root, not hidden, not empty; one row per file version. Skipped rows are
+    dropped before the de-duplication shuffle. Keeps every listing column plus
+    the inbox columns."""
+    taken = classify_scan(listing, inboxes).where(F.col("skip_reason").isNull()).drop("skip_reason")
+    return distinct_files(taken)
 
 
 def skipped_files(listing: DataFrame, inboxes: DataFrame) -> DataFrame:
     """Files the scan silently skips, with the reason."""
-    return (classify_scan(listing, inboxes).where(F.col("skip_reason").isNotNull())
-            .select(*FILE_KEY, F.col("skip_reason").alias("reason")))
+    skipped = (classify_scan(listing, inboxes).where(F.col("skip_reason").isNotNull())
+               .select(*FILE_KEY, F.col("skip_reason").alias("reason")))
+    return skipped.dropDuplicates(FILE_KEY)
 
 
 def redropped_names(listing: DataFrame) -> DataFrame:

@@ -48,8 +48,15 @@ def _distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scanned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Files a batch scan takes, with their inbox columns."""
-    return inbox.scan_files(_listing(spark, tables_dir), _inboxes(spark, tables_dir))
+    """Files a batch scan takes, with their inbox columns.
+
+    Only text files are decoded from their bytes; PDF and image text comes from
+    the page table. Dropping the other files' bytes before the de-duplication
+    shuffle keeps opaque binaries out of it.
+    """
+    listing = _listing(spark, tables_dir)
+    listing = listing.withColumn("content", F.when(format_expr(F.col("path")) == "text", F.col("content")))
+    return inbox.scan_files(listing, _inboxes(spark, tables_dir))
 
 
 def scan_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -100,7 +100,8 @@ def index_upsert_by_uuid(spark: SparkSession, tables_dir: str, index_dir: str |
     without uuid go to a quarantine table beside the index."""
     index_dir = index_dir or fresh_dir(spark, "index")
     frames = _frames(spark, tables_dir).select(*FRAME_KEY, F.col("timestamp").alias("frame_time"))
-    labelled = labelled_frames(spark, tables_dir).join(frames, FRAME_KEY)
+    labelled = write_table(labelled_frames(spark, tables_dir).join(frames, FRAME_KEY),
+                           fresh_dir(spark, "upsert-staging"))
     write_table(labelled.where(F.col("uuid").isNull()), f"{index_dir}/_no_uuid", mode="append")
     merged = merge_by_key(labelled.where(F.col("uuid").isNotNull())
                           .select(*UPSERT_COLUMNS, "frame_time"),

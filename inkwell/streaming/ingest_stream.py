@@ -25,11 +25,10 @@ RECORD_COLUMNS = [*FILE_KEY, *RECORD_FIELDS, "extract_failed"]
 
 
 def new_files(listing: DataFrame, inboxes: DataFrame) -> DataFrame:
-    """Arriving file versions a scan takes, each once (state keyed by path and time)."""
-    fresh = listing.dropDuplicates(FILE_KEY)
-    classified = inbox.assign_inbox(fresh, inboxes).withColumn(
-        "skip_reason", inbox.scan_skip_reason(F.col("path"), F.col("root"), F.col("length")))
-    return classified.where(F.col("skip_reason").isNull()).drop("skip_reason")
+    """Arriving file versions a scan takes, each once. Skipped rows are dropped
+    first, so the de-duplication state holds only (path, time) of taken files."""
+    classified = inbox.classify_scan(listing, inboxes)
+    return classified.where(F.col("skip_reason").isNull()).drop("skip_reason").dropDuplicates(FILE_KEY)
 
 
 def start_file_stream(listing: DataFrame, inboxes: DataFrame, out_dir: str, checkpoint_dir: str,
