@@ -68,6 +68,18 @@ def _quote_regex(term: str) -> str:
     return "\\Q" + term.replace("\\E", "\\E\\\\E\\Q") + "\\E"
 
 
+_WORD = r"[\p{L}\p{Nd}]"
+
+
+def matched_tokens(lowered_text: Column, terms: list[str]) -> Column:
+    """Distinct ``terms`` (lower case) found as whole tokens of the lower-cased
+    text, in one regex pass; a token is a maximal run of Unicode letters and
+    decimal digits."""
+    alternatives = "|".join(_quote_regex(t.lower()) for t in sorted(set(terms), key=len, reverse=True))
+    pattern = f"(?<!{_WORD})({alternatives})(?!{_WORD})"
+    return F.array_distinct(F.regexp_extract_all(lowered_text, F.lit(pattern), 1))
+
+
 def contains_token(lowered_text: Column, term: str) -> Column:
     """True when ``term`` (lower case) is one whole token of the lower-cased text,
     a token being a maximal run of Unicode letters and decimal digits."""

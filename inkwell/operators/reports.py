@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkwell.functions.text import contains_token
+from inkwell.functions.text import matched_tokens
 from inkwell.functions.timefmt import parse_processing_timestamp, utc_day
 from inkwell.schemas import CATEGORIES, ERROR_CATEGORY, ERROR_RELIABILITY, ERROR_SUMMARY
 
@@ -227,12 +227,7 @@ def search_documents(index: DataFrame, terms: list[str], filters: dict | None =
     rows = index
     for column, value in (filters or {}).items():
         rows = rows.where(F.col(column) == value)
-    lowered = F.lower(F.col("content"))
-    distinct_terms = list(dict.fromkeys(t.lower() for t in terms))
-    hits = [F.coalesce(contains_token(lowered, t), F.lit(False)).cast("int") for t in distinct_terms]
-    matched = hits[0]
-    for h in hits[1:]:
-        matched = matched + h
+    matched = F.coalesce(F.size(matched_tokens(F.lower(F.col("content")), terms)), F.lit(0))
     return (rows.withColumn("matched_terms", matched.cast("int"))
             .where(F.col("matched_terms") > 0)
             .select("doc_id", "uuid", "file_name", "category", "reliability", "matched_terms"))

@@ -235,3 +235,16 @@ def end_to_end_category_reliability(spark: SparkSession, tables_dir: str) -> Dat
 
 def summary_strip(name):
     return strip_ws(name)
+
+
+def inbox_format_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per inbox and detected format: file versions listed, taken and skipped by
+    the scan, and MB taken, to size extraction and model capacity per folder."""
+    listing = _listing(spark, tables_dir).drop("content")
+    files = inbox.classify_scan(listing, _inboxes(spark, tables_dir)).dropDuplicates(FILE_KEY)
+    taken = F.col("skip_reason").isNull()
+    return (files.groupBy("inbox_id", format_expr(F.col("path")).alias("format"))
+            .agg(F.count(F.lit(1)).alias("n_files"),
+                 F.count(F.when(taken, 1)).alias("n_taken"),
+                 F.count(F.when(~taken, 1)).alias("n_skipped"),
+                 (F.coalesce(F.sum(F.when(taken, F.col("length"))), F.lit(0)) / F.lit(1048576.0)).alias("taken_mb")))

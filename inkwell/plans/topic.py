@@ -138,3 +138,25 @@ def category_classifier(spark: SparkSession, tables_dir: str, out_dir: str | Non
     write_table(classifier.agreement(predictions, enrich_documents(spark, tables_dir), FRAME_KEY),
                 f"{out_dir}/agreement")
     return predictions
+
+
+def enrichment_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of a document's first frame: documents, documents with a first
+    model call, and the delay in seconds from first frame to that call (approximate
+    median and 90th percentile, and the maximum), to watch the model queue."""
+    from inkwell.functions.timefmt import utc_day
+
+    frames = _frames(spark, tables_dir).select(*FRAME_KEY, "timestamp")
+    kept = _kept(spark, tables_dir).where(F.col("uuid").isNotNull()).join(frames, FRAME_KEY)
+    first_seen = kept.groupBy("uuid").agg(F.min("timestamp").alias("first_frame"))
+    replies = read_table(spark, tables_dir, "model_replies")
+    first_call = (replies.where((F.col("attempt") == 1) & F.col("uuid").isNotNull())
+                  .groupBy("uuid").agg(F.min_by("requested_at", "request_id").alias("called_at")))
+    lag = (F.unix_micros("called_at") - F.unix_micros("first_frame")) / F.lit(1e6)
+    docs = first_seen.join(first_call, "uuid", "left").withColumn("lag_sec", lag)
+    return (docs.groupBy(utc_day(F.col("first_frame")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_documents"),
+                 F.count("called_at").alias("n_called"),
+                 F.percentile_approx("lag_sec", 0.5, 10000).alias("p50_lag_sec"),
+                 F.percentile_approx("lag_sec", 0.9, 10000).alias("p90_lag_sec"),
+                 F.max("lag_sec").alias("max_lag_sec")))
