@@ -163,3 +163,46 @@ def test_quarantine_accounts_for_every_frame(spark, sf001):
                                              "n_passed"]]).first()
     assert total[0] == sum(total[1:])
     assert total[4] == topic.filter_nonempty(spark, sf001).count()
+
+
+def test_category_counts_across_restarts(spark, sf001, scratch):
+    tables = f"{scratch}/tables"
+    split_table(f"{sf001}/messages.parquet", f"{scratch}/all", "messages", 3)
+    os.makedirs(f"{tables}/messages.parquet")
+    calls = enrich.first_calls(spark.read.parquet(f"{sf001}/model_replies.parquet"))
+    for i in range(3):
+        shutil.copy(f"{scratch}/all/messages.parquet/part-{i:03d}.parquet", f"{tables}/messages.parquet/")
+        frames = stream_table(spark, tables, "messages", max_files_per_trigger=1)
+        es.start_category_counts(frames, calls, f"{scratch}/counts", f"{scratch}/ckpt",
+                                 available_now=True).awaitTermination()
+    got = {r["category"]: r["n_docs"] for r in es.read_category_counts(spark, f"{scratch}/counts").collect()}
+    want = {r["category"]: r["count"] for r in topic.enrich_documents(spark, sf001).groupBy("category").count().collect()}
+    assert got == want
+
+
+def test_stop_inside_a_batch_replays_it_once(spark, sf001, scratch):
+    tables = f"{scratch}/tables"
+    split_table(f"{sf001}/messages.parquet", f"{scratch}/all", "messages", 3)
+    shutil.copytree(f"{scratch}/all/messages.parquet", f"{tables}/messages.parquet")
+    calls = enrich.first_calls(spark.read.parquet(f"{sf001}/model_replies.parquet"))
+    writer = es.enrich_batch_writer(calls, f"{scratch}/index", f"{scratch}/drops", console_rows=0)
+    crash_marker = f"{scratch}/crashed"
+
+    def crash_once_in_batch_1(batch, batch_id):
+        writer(batch, batch_id)
+        if batch_id == 1 and not os.path.exists(crash_marker):
+            open(crash_marker, "w").close()
+            raise RuntimeError("stopped inside the batch, after its writes")
+
+    def run():
+        frames = stream_table(spark, tables, "messages", max_files_per_trigger=1)
+        return (frames.writeStream.foreachBatch(crash_once_in_batch_1)
+                .option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start())
+
+    with pytest.raises(Exception):
+        run().awaitTermination()
+    run().awaitTermination()
+    index = es.read_batches(spark, f"{scratch}/index")
+    expected = topic.enrich_documents(spark, sf001)
+    assert index.count() == expected.count()
+    assert index.select("partition", "offset").distinct().count() == expected.count()
