@@ -78,11 +78,3 @@ def matched_tokens(lowered_text: Column, terms: list[str]) -> Column:
     alternatives = "|".join(_quote_regex(t.lower()) for t in sorted(set(terms), key=len, reverse=True))
     pattern = f"(?<!{_WORD})({alternatives})(?!{_WORD})"
     return F.array_distinct(F.regexp_extract_all(lowered_text, F.lit(pattern), 1))
-
-
-def contains_token(lowered_text: Column, term: str) -> Column:
-    """True when ``term`` (lower case) is one whole token of the lower-cased text,
-    a token being a maximal run of Unicode letters and decimal digits."""
-    word = r"[\p{L}\p{Nd}]"
-    pattern = f"(?<!{word}){_quote_regex(term.lower())}(?!{word})"
-    return lowered_text.rlike(pattern)

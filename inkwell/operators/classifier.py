@@ -46,9 +46,10 @@ def predict_categories(model: PipelineModel, rows: DataFrame, keep: list[str]) -
     return named.select(*keep, F.col("predicted").alias("category"))
 
 
-def agreement(predicted: DataFrame, reference: DataFrame, key: list[str]) -> DataFrame:
-    """Share of rows whose prediction equals a reference label among the seven."""
-    ref = reference.where(F.col("category").isin(*CATEGORIES)).select(*key, F.col("category").alias("_ref"))
+def agreement(predicted: DataFrame, labelled: DataFrame, key: list[str]) -> DataFrame:
+    """Share of rows whose prediction equals the model's label, over rows whose
+    label is one of the seven categories."""
+    ref = labelled.where(F.col("category").isin(*CATEGORIES)).select(*key, F.col("category").alias("_ref"))
     joined = predicted.join(ref, key)
     return joined.agg(F.count(F.lit(1)).alias("n_compared"),
                       F.sum((F.col("category") == F.col("_ref")).cast("long")).alias("n_agree")

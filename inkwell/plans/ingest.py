@@ -16,7 +16,6 @@ from inkwell.functions.files import detect_format as format_expr
 from inkwell.functions.files import document_uuid as uuid_expr
 from inkwell.functions.files import file_extension as extension_expr
 from inkwell.functions.files import file_name as name_expr
-from inkwell.functions.text import strip_ws
 from inkwell.functions.timefmt import ctime_text
 from inkwell.operators import extract, inbox, records
 from inkwell.operators.enrich import user_prompt
@@ -233,10 +232,6 @@ def end_to_end_category_reliability(spark: SparkSession, tables_dir: str) -> Dat
                  F.avg(F.col("reliability").cast("double")).alias("avg_reliability")))
 
 
-def summary_strip(name):
-    return strip_ws(name)
-
-
 def inbox_format_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per inbox and detected format: file versions listed, taken and skipped by
     the scan, and MB taken, to size extraction and model capacity per folder."""

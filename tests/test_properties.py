@@ -51,7 +51,7 @@ def test_ctime_matches_stdlib(spark, seconds):
     assert got == [time.asctime(time.gmtime(s)) for s in seconds]
 
 
-def reference_parse(r: str):
+def plain_parse(r: str):
     """The marker-position cut, written out in plain Python."""
     def cut(start_marker, width, end_marker):
         start = r.find(start_marker) + width
@@ -73,4 +73,4 @@ PIECES = st.sampled_from(["category: ", "summary: ", "reliability: ", ", summary
 @given(st.lists(st.lists(PIECES, max_size=10).map("".join), min_size=1, max_size=80))
 def test_parse_reply_matches_plain_python(spark, replies):
     got = column(spark, replies, "string", reply.parse_reply)
-    assert [(g["category"], g["summary"], g["reliability"]) for g in got] == [reference_parse(r) for r in replies]
+    assert [(g["category"], g["summary"], g["reliability"]) for g in got] == [plain_parse(r) for r in replies]
