@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from inkwell.functions.text import matched_tokens
 from inkwell.functions.timefmt import parse_processing_timestamp, utc_day
 from inkwell.schemas import CATEGORIES, ERROR_CATEGORY, ERROR_RELIABILITY, ERROR_SUMMARY
+from inkwell.session import shared_dir
 
 
 def is_error_row() -> Column:
@@ -119,10 +120,12 @@ def chart_base(index: DataFrame) -> DataFrame:
 def dashboard_refresh(index: DataFrame) -> DataFrame:
     """All seven charts as one long table (chart, bucket, position, n_docs, value).
 
-    The index is scanned once into :func:`chart_base`, which is cached; each
-    chart re-aggregates those compact rows.
+    The index is scanned once into :func:`chart_base`, whose compact rows are
+    checkpointed to the shared checkpoint folder (lineage cut, safe against lost
+    executors); each chart re-aggregates those rows.
     """
-    base = chart_base(index).cache()
+    shared_dir(index.sparkSession)
+    base = chart_base(index).checkpoint(eager=True)
     null_int, null_long, null_double = (F.lit(None).cast(t) for t in ("int", "long", "double"))
 
     def ratio(num: str, den: str) -> Column:
