@@ -206,3 +206,28 @@ def test_stop_inside_a_batch_replays_it_once(spark, sf001, scratch):
     expected = topic.enrich_documents(spark, sf001)
     assert index.count() == expected.count()
     assert index.select("partition", "offset").distinct().count() == expected.count()
+
+
+class FlakyModel:
+    """Made-up client for the test: fails twice with a rate limit for prompts
+    containing 'flaky', always with a bad key for 'locked', else answers."""
+
+    def __init__(self):
+        self.seen = {}
+
+    def complete(self, system, user):
+        n = self.seen[user] = self.seen.get(user, 0) + 1
+        if "locked" in user:
+            raise PermissionError("AuthenticationError: invalid key")
+        if "flaky" in user and n <= 2:
+            raise RuntimeError("RateLimitError: slow down")
+        return "category: other, summary: ok, reliability: 5"
+
+
+def test_model_retries_and_auth_errors(spark):
+    rows = spark.createDataFrame([(1, "plain"), (2, "flaky"), (3, "locked")], "id int, prompt string")
+    out = {r["id"]: r for r in call_model(rows, "prompt", FlakyModel, ["id"], num_partitions=1,
+                                          backoff_seconds=0.0).collect()}
+    assert (out[1]["attempts"], out[1]["error"]) == (1, None)
+    assert (out[2]["attempts"], out[2]["reply"] is not None) == (3, True)
+    assert out[3]["attempts"] == 1 and out[3]["error"].startswith("PermissionError: AuthenticationError")
