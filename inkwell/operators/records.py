@@ -43,9 +43,13 @@ def record_json(df: DataFrame) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one well-formed JSON object."""
-    parsed = F.try_parse_json(text)
-    return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+    """True when the text is one JSON object: its top level parses as an object
+    (``json_object_keys`` walks only the top-level members) and nothing but
+    JSON white space follows the closing brace. This costs far less than a
+    second full parse; Spark's JSON reader leniencies (such as single quotes)
+    still apply."""
+    ends_as_object = F.rtrim(text, F.lit(" \t\n\r")).endswith("}")
+    return F.coalesce(F.json_object_keys(text).isNotNull() & ends_as_object, F.lit(False))
 
 
 def parse_record(text: Column) -> Column:

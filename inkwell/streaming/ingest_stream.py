@@ -73,7 +73,7 @@ def log_frames(lines: DataFrame, default_topic: str = DEFAULT_TOPIC) -> DataFram
     parsed = F.try_parse_json(text)
     tap = F.try_variant_get(parsed, "$.tap", "variant")
     tap_text = F.when(F.schema_of_variant(tap) == "STRING", F.try_variant_get(parsed, "$.tap", "string"))
-    return (lines.withColumn("_valid", is_json_object(text))
+    return (lines.withColumn("_valid", is_json_object(text) & parsed.isNotNull())
             .where(F.col("_valid"))
             .select("part_file", "line_no",
                     F.when(F.coalesce(tap_text, F.lit("")) != "", tap_text).otherwise(F.lit(default_topic))

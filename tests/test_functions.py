@@ -114,3 +114,11 @@ def test_processing_timestamp_format(spark):
 def test_reply_to_lines(spark):
     assert one(spark, text.reply_to_lines, "category: a; summary: b; reliability: 3") == \
         "category: a\nsummary: b\nreliability: 3"
+
+
+@pytest.mark.parametrize("raw,is_object", [
+    ('{"a":1}', True), ('{}', True), (' {"a":1}\n', True), ('{"a":1} junk', False), ('[{"a":1}]', False),
+    ('"text"', False), ('{"a":', False), ('{bad', False), ('', False), (None, False), ('{"a":1,}', False)])
+def test_json_object_check(spark, raw, is_object):
+    from inkwell.operators.records import is_json_object
+    assert one(spark, is_json_object, raw) is is_object
