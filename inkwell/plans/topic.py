@@ -97,10 +97,14 @@ UPSERT_COLUMNS = [*RECORD_FIELDS, "category", "summary", "reliability", "partiti
 def index_upsert_by_uuid(spark: SparkSession, tables_dir: str, index_dir: str | None = None) -> DataFrame:
     """Merge the labelled frames into the index keyed by uuid: the frame with the
     latest topic time wins, ties by higher partition then higher offset. Frames
-    without uuid go to a quarantine table beside the index."""
+    without uuid go to a quarantine table beside the index.
+
+    The frame time rides along from decoding, so the topic is read once."""
     index_dir = index_dir or fresh_dir(spark, "index")
-    frames = _frames(spark, tables_dir).select(*FRAME_KEY, F.col("timestamp").alias("frame_time"))
-    labelled = write_table(labelled_frames(spark, tables_dir).join(frames, FRAME_KEY),
+    decoded = records.decode_frames(_frames(spark, tables_dir)).select(
+        *FRAME_KEY, F.col("timestamp").alias("frame_time"), *RECORD_FIELDS)
+    calls = enrich.first_calls(read_table(spark, tables_dir, "model_replies"))
+    labelled = write_table(enrich.label_with_replies(records.filter_nonempty(decoded), calls),
                            fresh_dir(spark, "upsert-staging"))
     write_table(labelled.where(F.col("uuid").isNull()), f"{index_dir}/_no_uuid", mode="append")
     merged = merge_by_key(labelled.where(F.col("uuid").isNotNull())
