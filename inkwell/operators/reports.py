@@ -9,7 +9,7 @@ white space and leftover reply text all make distinct categories.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkwell.functions.text import matched_tokens
@@ -47,7 +47,6 @@ def top_terms(grouped: DataFrame, bucket: Column, count_col: str, k: int,
 
 
 def _single_window(count_col: str):
-    from pyspark.sql import Window
     # Only the k kept rows reach this window.
     return Window.orderBy(F.desc(count_col), F.asc("bucket"))
 
@@ -202,21 +201,22 @@ def reliability_top5_approx(index: DataFrame, k: int = 5, shard_size: int | None
 
     Each input partition (shard) reports only its ``shard_size`` most frequent
     scores; the reported counts are summed, the top k kept, and 'Other' is the
-    exact total minus the kept counts. Only shard-local top lists are shuffled.
+    exact total minus the kept counts. The index is scanned once into per-shard
+    counts, which are checkpointed; everything else reads those few rows.
     """
     shard_size = shard_size or (k * 3 // 2 + 10)
-    from pyspark.sql import Window
     rated = index.where(F.col("reliability").isNotNull())
-    total = rated.select(F.count(F.lit(1))).scalar()
+    shared_dir(index.sparkSession)
     per_shard = (rated.groupBy(F.spark_partition_id().alias("shard"), "reliability")
-                 .agg(F.count(F.lit(1)).alias("n")))
+                 .agg(F.count(F.lit(1)).alias("n"))).checkpoint(eager=True)
+    total = per_shard.select(F.sum("n")).scalar()
+    n_scores = per_shard.select(F.count_distinct("reliability")).scalar()
     rank = F.row_number().over(Window.partitionBy("shard").orderBy(
         F.desc("n"), F.asc(F.col("reliability").cast("string"))))
     reported = (per_shard.withColumn("_r", rank).where(F.col("_r") <= shard_size)
                 .groupBy("reliability").agg(F.sum("n").cast("long").alias("n_docs")))
     top = top_terms(reported, F.col("reliability").cast("string"), "n_docs", k)
     kept = top.select(F.sum("n_docs")).scalar()
-    n_scores = rated.select(F.count_distinct("reliability")).scalar()
     other = (top.limit(1).select(F.lit("Other").alias("bucket"), F.lit(k + 1).alias("position"),
                                  (total - kept).cast("long").alias("n_docs"))
              .where(n_scores > F.lit(k)))
