@@ -37,7 +37,7 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     Each part file is immutable once written, so it is read whole and split into
     numbered lines; a file's lines stay in one task, bounded by the part size.
     """
-    files = (spark.read.option("wholetext", "true").text(folder)
+    files = (spark.read.text(folder, wholetext=True)
              .select(F.col("_metadata.file_name").alias("part_file"), F.col("value")))
     return (files.select("part_file", F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"))
             .select("part_file", (F.col("pos") + 1).cast("long").alias("line_no"), "line"))

@@ -231,3 +231,33 @@ def test_model_retries_and_auth_errors(spark):
     assert (out[1]["attempts"], out[1]["error"]) == (1, None)
     assert (out[2]["attempts"], out[2]["reply"] is not None) == (3, True)
     assert out[3]["attempts"] == 1 and out[3]["error"].startswith("PermissionError: AuthenticationError")
+
+
+def test_inbox_lookup_join_matches_inline(spark, monkeypatch):
+    from inkwell.operators import inbox
+    inboxes = spark.createDataFrame([(1, "/a/", "UTC", "/arch/a/"), (2, "/a/b/", "Asia/Tokyo", "/arch/b/"),
+                                     (3, "/c d/", "Europe/Rome", "/arch/c/")],
+                                    "inbox_id long, root string, time_zone string, archive_root string")
+    files = spark.createDataFrame([(p, T0, 1) for p in ["/a/x.txt", "/a/b/y.txt", "/a/b/c/z.txt", "/c d/é.pdf",
+                                                         "/elsewhere/q.txt", "/a", "noslash"]],
+                                  "path string, modificationTime timestamp, length long")
+    inline = sorted(map(tuple, inbox.assign_inbox(files, inboxes).select("path", "inbox_id").collect()))
+    monkeypatch.setattr(inbox, "MAX_INLINE_INBOXES", 1)
+    joined = sorted(map(tuple, inbox.assign_inbox(files, inboxes).select("path", "inbox_id").collect()))
+    assert inline == joined
+    assert dict(inline) == {"/a/x.txt": 1, "/a/b/y.txt": 2, "/a/b/c/z.txt": 2, "/c d/é.pdf": 3,
+                            "/elsewhere/q.txt": None, "/a": None, "noslash": None}
+
+
+def test_log_folder_lines(spark, scratch):
+    from inkwell.operators.records import read_log_lines
+    from inkwell.sources.topic import read_log_folder
+    os.makedirs(f"{scratch}/log")
+    with open(f"{scratch}/log/documents-0000000.jsonl", "w") as fh:
+        fh.write('{"uuid": "u1", "content": "a"}\n\n{"uuid": "u2", "content": "b"}\r\n{"uuid": "u3", "cont')
+    lines = read_log_folder(spark, f"{scratch}/log")
+    got = sorted((r["line_no"], r["line"]) for r in lines.collect())
+    assert got[:3] == [(1, '{"uuid": "u1", "content": "a"}'), (2, ""), (3, '{"uuid": "u2", "content": "b"}\r')]
+    parsed = {r["line_no"]: r for r in read_log_lines(lines).collect()}
+    assert sorted(parsed) == [1, 3, 4]
+    assert parsed[3]["content"] == "b" and not parsed[3]["corrupt"] and parsed[4]["corrupt"]
