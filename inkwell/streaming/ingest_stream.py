@@ -22,6 +22,9 @@ from inkwell.sinks.files import archive_plan
 
 FILE_KEY = inbox.FILE_KEY
 RECORD_COLUMNS = [*FILE_KEY, *RECORD_FIELDS, "extract_failed"]
+RECORD_SCHEMA = ("path STRING, modificationTime TIMESTAMP, uuid STRING, file_name STRING, file_size_mb FLOAT, "
+                 "file_extension STRING, content STRING, last_edit STRING, extract_failed BOOLEAN")
+FRAME_SCHEMA = "part_file STRING, line_no BIGINT, topic STRING, value STRING"
 
 
 def new_files(listing: DataFrame, inboxes: DataFrame) -> DataFrame:

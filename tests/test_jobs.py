@@ -261,3 +261,20 @@ def test_log_folder_lines(spark, scratch):
     parsed = {r["line_no"]: r for r in read_log_lines(lines).collect()}
     assert sorted(parsed) == [1, 3, 4]
     assert parsed[3]["content"] == "b" and not parsed[3]["corrupt"] and parsed[4]["corrupt"]
+
+
+def test_streams_over_empty_tables(spark, sf001, scratch):
+    tables = f"{scratch}/empty"
+    os.makedirs(tables)
+    for name in ["messages", "inbox_files", "ingest_lines"]:
+        table = pq.read_table(f"{sf001}/{name}.parquet")
+        pq.write_table(table.slice(0, 0), f"{tables}/{name}.parquet")
+    for name in ["model_replies", "inboxes", "file_pages"]:
+        shutil.copy(f"{sf001}/{name}.parquet", f"{tables}/{name}.parquet")
+    assert streams.enrich_stream(spark, tables).count() == 0
+    assert streams.stream_fan_out(spark, tables).count() == 0
+    assert streams.ingest_inbox_stream(spark, tables).count() == 0
+    assert streams.ship_log_to_topic(spark, tables).count() == 0
+    assert streams.stream_files(spark, tables).count() == 0
+    assert streams.read_topic(spark, tables).count() == 0
+    assert streams.stream_category_counts(spark, tables).count() == 0
