@@ -135,7 +135,10 @@ def category_classifier(spark: SparkSession, tables_dir: str, out_dir: str | Non
     from inkwell.operators import classifier
 
     out_dir = out_dir or fresh_dir(spark, "classifier")
-    model = classifier.fit_classifier(classifier.training_rows(read_table(spark, tables_dir, "index_docs")))
+    training = classifier.training_rows(read_table(spark, tables_dir, "index_docs"))
+    if training.limit(1).count() == 0:
+        raise ValueError("the index holds no document labelled with one of the categories to learn from")
+    model = classifier.fit_classifier(training)
     model.write().overwrite().save(f"{out_dir}/model")
     predictions = write_table(classifier.predict_categories(model, _kept(spark, tables_dir), FRAME_KEY),
                               f"{out_dir}/predictions")
