@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkwell.functions.reply import error_labels, labels_or_error, parse_reply
+from inkwell.functions.reply import error_labels, labels_or_error, parse_reply, parse_reply_strict
 from inkwell.functions.text import PROMPT_MAX_CHARS, truncate
 from inkwell.schemas import CATEGORIES
 
@@ -61,19 +61,21 @@ def first_calls(replies: DataFrame) -> DataFrame:
                     F.col("_call.reply").alias("reply")))
 
 
-def label_with_replies(records: DataFrame, calls: DataFrame) -> DataFrame:
+def label_with_replies(records: DataFrame, calls: DataFrame, strict: bool = False) -> DataFrame:
     """Attach category, summary and reliability from recorded calls by uuid.
 
     Records without a call, or whose call failed, get the error labels. A record
     with a NULL uuid joins on a unique key that matches no call, so NULL keys
     spread over all partitions instead of piling into one; AQE splits a hot
-    uuid's partition at runtime. The records are read once.
+    uuid's partition at runtime. The records are read once. With ``strict``,
+    replies off the exact requested form also get the error labels.
     """
     never_matches = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in records.columns]).cast("string"))
     keyed = records.withColumn("_key", F.coalesce(F.col("uuid"), never_matches))
     replies = calls.select(F.col("uuid").alias("_key"), "reply")
     labelled = (keyed.join(replies, "_key", "left")
-                .withColumn("_labels", labels_or_error(F.col("reply"))).drop("reply", "_key"))
+                .withColumn("_labels", parse_reply_strict(F.col("reply")) if strict
+                            else labels_or_error(F.col("reply"))).drop("reply", "_key"))
     return labelled.select("*", *[F.col(f"_labels.{c}").alias(c) for c in ("category", "summary", "reliability")]
                            ).drop("_labels")
 

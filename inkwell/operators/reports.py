@@ -28,6 +28,11 @@ def _not_error() -> Column:
     return ~F.coalesce(is_error_row(), F.lit(False))
 
 
+def without_errors(index: DataFrame, exclude_errors: bool = True) -> DataFrame:
+    """The index without failed-call rows, whose -1 score drags means down."""
+    return index.where(_not_error()) if exclude_errors else index
+
+
 def top_terms(grouped: DataFrame, bucket: Column, count_col: str, k: int,
               other_label: str | None = None) -> DataFrame:
     """Rank grouped rows by ``count_col`` descending, ties by ``bucket`` text
@@ -51,33 +56,38 @@ def _single_window(count_col: str):
     return Window.orderBy(F.desc(count_col), F.asc("bucket"))
 
 
-def reliability_top5(index: DataFrame, k: int = 5) -> DataFrame:
+def reliability_top5(index: DataFrame, k: int = 5, exclude_errors: bool = False) -> DataFrame:
     """The k most frequent scores with their document counts, plus 'Other'."""
+    index = without_errors(index, exclude_errors)
     grouped = (index.where(F.col("reliability").isNotNull())
                .groupBy("reliability").agg(F.count(F.lit(1)).alias("n_docs")))
     return top_terms(grouped, F.col("reliability").cast("string"), "n_docs", k, "Other"
                      ).select("position", "bucket", "n_docs")
 
 
-def reliability_share(index: DataFrame) -> DataFrame:
+def reliability_share(index: DataFrame, exclude_errors: bool = False) -> DataFrame:
     """Percentage of documents at each non-NULL score; the values sum to 100."""
+    index = without_errors(index, exclude_errors)
     grouped = (index.where(F.col("reliability").isNotNull())
                .groupBy("reliability").agg(F.count(F.lit(1)).alias("n")))
     total = grouped.select(F.sum("n")).scalar()
     return grouped.select("reliability", (F.lit(100.0) * F.col("n") / total).alias("pct"))
 
 
-def count_by_category(index: DataFrame) -> DataFrame:
+def count_by_category(index: DataFrame, exclude_errors: bool = False) -> DataFrame:
+    index = without_errors(index, exclude_errors)
     return (index.where(F.col("category").isNotNull())
             .groupBy("category").agg(F.count(F.lit(1)).alias("n_docs")))
 
 
-def avg_size_by_reliability(index: DataFrame) -> DataFrame:
+def avg_size_by_reliability(index: DataFrame, exclude_errors: bool = False) -> DataFrame:
+    index = without_errors(index, exclude_errors)
     return (index.where(F.col("reliability").isNotNull())
             .groupBy("reliability").agg(F.avg(F.col("file_size_mb").cast("double")).alias("avg_size_mb")))
 
 
-def avg_reliability_by_category(index: DataFrame) -> DataFrame:
+def avg_reliability_by_category(index: DataFrame, exclude_errors: bool = False) -> DataFrame:
+    index = without_errors(index, exclude_errors)
     return (index.where(F.col("category").isNotNull())
             .groupBy("category").agg(F.avg(F.col("reliability").cast("double")).alias("avg_reliability")))
 
@@ -90,8 +100,9 @@ def avg_reliability_by_category_valid(index: DataFrame) -> DataFrame:
                  F.avg(F.col("reliability").cast("double")).alias("avg_reliability")))
 
 
-def top3_extension_reliability(index: DataFrame, k: int = 3) -> DataFrame:
+def top3_extension_reliability(index: DataFrame, k: int = 3, exclude_errors: bool = False) -> DataFrame:
     """Mean score of the k most used extensions ('.pdf' and '.PDF' differ)."""
+    index = without_errors(index, exclude_errors)
     grouped = (index.where(F.col("file_extension").isNotNull())
                .groupBy("file_extension")
                .agg(F.count(F.lit(1)).alias("n_docs"),
@@ -100,7 +111,8 @@ def top3_extension_reliability(index: DataFrame, k: int = 3) -> DataFrame:
             .select(F.col("position").alias("rank"), "file_extension", "n_docs", "avg_reliability"))
 
 
-def size_by_category(index: DataFrame) -> DataFrame:
+def size_by_category(index: DataFrame, exclude_errors: bool = False) -> DataFrame:
+    index = without_errors(index, exclude_errors)
     return (index.where(F.col("category").isNotNull())
             .groupBy("category").agg(F.sum(F.col("file_size_mb").cast("double")).alias("total_size_mb")))
 
@@ -116,13 +128,14 @@ def chart_base(index: DataFrame) -> DataFrame:
                  F.count("reliability").alias("rel_n")))
 
 
-def dashboard_refresh(index: DataFrame) -> DataFrame:
+def dashboard_refresh(index: DataFrame, exclude_errors: bool = False) -> DataFrame:
     """All seven charts as one long table (chart, bucket, position, n_docs, value).
 
     The index is scanned once into :func:`chart_base`, whose compact rows are
     checkpointed to the shared checkpoint folder (lineage cut, safe against lost
     executors); each chart re-aggregates those rows.
     """
+    index = without_errors(index, exclude_errors)
     shared_dir(index.sparkSession)
     base = chart_base(index).checkpoint(eager=True)
     null_int, null_long, null_double = (F.lit(None).cast(t) for t in ("int", "long", "double"))

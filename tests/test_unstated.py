@@ -118,3 +118,31 @@ def test_call_model_stand_in_labels(spark, sf001, scratch):
     assert calls.count() == prompts.count()
     failed = calls.where(F.col("reply").isNull())
     assert failed.where(~F.col("error").startswith("StandInError")).count() == 0
+
+
+def test_charts_without_error_rows(spark, sf001):
+    from inkwell.operators import reports
+    idx = spark.read.parquet(f"{sf001}/index_docs.parquet")
+    counts = {r["category"]: r["n_docs"] for r in reports.count_by_category(idx, exclude_errors=True).collect()}
+    valid = {r["category"]: r["n_docs"] for r in reports.avg_reliability_by_category_valid(idx).collect()}
+    assert counts == valid
+    scores = {r["reliability"] for r in reports.reliability_share(idx, exclude_errors=True).collect()}
+    errors = idx.where((F.col("category") == "error") & (F.col("summary") == "error") & (F.col("reliability") == -1))
+    assert errors.count() > 0
+    left = idx.where((F.col("reliability") == -1) & ~((F.col("category") == "error") & (F.col("summary") == "error")))
+    assert (-1 in scores) == (left.count() > 0)
+    dash = reports.dashboard_refresh(idx, exclude_errors=True)
+    assert dash.where((F.col("chart") == "count_by_category") & (F.col("bucket") == "error")).count() == \
+        (1 if idx.where((F.col("category") == "error") & ~((F.col("summary") == "error")
+                                                            & (F.col("reliability") == -1))).count() else 0)
+
+
+def test_strict_labelling_keeps_only_known_categories(spark, sf001):
+    from inkwell.operators import enrich, records
+    kept = records.filter_nonempty(records.decode_records(spark.read.parquet(f"{sf001}/messages.parquet")))
+    calls = enrich.first_calls(spark.read.parquet(f"{sf001}/model_replies.parquet"))
+    labelled = enrich.label_with_replies(kept, calls, strict=True)
+    cats = {r["category"] for r in labelled.select("category").distinct().collect()}
+    assert cats <= {"personal", "business", "game", "payment", "recipe", "receipt", "other", "error"}
+    bad = labelled.where((F.col("category") != "error") & ~F.col("reliability").between(1, 10))
+    assert bad.count() == 0 and labelled.count() == kept.count()
