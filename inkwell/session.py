@@ -62,13 +62,16 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the Python workers (as ``--py-files``
-    would), once per application; needed by the stages that run Python."""
+    """Make this package importable in the Python workers of a local-mode session
+    (as ``--py-files`` would), once per application; needed by the stages that
+    run Python. On a cluster, install the package on the executors or pass it
+    with ``--py-files``; set ``inkwell.shipPackage=true`` to ship it anyway."""
     import os
     import zipfile
 
     app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
+    wanted = spark.conf.get("inkwell.shipPackage", "false").lower() == "true"
+    if app in _SHIPPED or not (wanted or spark.sparkContext.master.startswith("local")):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="inkwell-pkg-"), "inkwell.zip")
