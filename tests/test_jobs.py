@@ -278,3 +278,40 @@ def test_streams_over_empty_tables(spark, sf001, scratch):
     assert streams.stream_files(spark, tables).count() == 0
     assert streams.read_topic(spark, tables).count() == 0
     assert streams.stream_category_counts(spark, tables).count() == 0
+
+
+class LoggingModel(DigestStandInModel):
+    """Made-up client for the test: the stand-in model that also appends one
+    line per request to a log file, so requests can be counted."""
+
+    log_path = None
+
+    def complete(self, system, user):
+        with open(self.log_path, "a") as fh:
+            fh.write("x\n")
+        return super().complete(system, user)
+
+
+def test_live_model_stream_one_request_per_frame(spark, sf001, scratch):
+    tables = f"{scratch}/tables"
+    split_table(f"{sf001}/messages.parquet", f"{scratch}/all", "messages", 2)
+    os.makedirs(f"{tables}/messages.parquet")
+    log = f"{scratch}/requests.log"
+
+    class Client(LoggingModel):
+        log_path = log
+
+    labeller = es.model_labeller(Client, num_partitions=4, max_attempts=1)
+    for i in range(2):
+        shutil.copy(f"{scratch}/all/messages.parquet/part-{i:03d}.parquet", f"{tables}/messages.parquet/")
+        frames = stream_table(spark, tables, "messages", max_files_per_trigger=1)
+        es.start_enrich_stream(frames, None, f"{scratch}/index", f"{scratch}/ckpt", f"{scratch}/drops",
+                               f"{scratch}/console", console_rows=0, available_now=True,
+                               labeller=labeller).awaitTermination()
+    index = es.read_batches(spark, f"{scratch}/index")
+    kept = topic.filter_nonempty(spark, sf001).count()
+    assert index.count() == kept
+    assert sum(1 for _ in open(log)) == kept
+    console = es.read_batches(spark, f"{scratch}/console")
+    cols = ["partition", "offset", "category", "summary", "reliability"]
+    assert console.select(*cols).exceptAll(index.select(*cols)).count() == 0
