@@ -315,3 +315,15 @@ def test_live_model_stream_one_request_per_frame(spark, sf001, scratch):
     console = es.read_batches(spark, f"{scratch}/console")
     cols = ["partition", "offset", "category", "summary", "reliability"]
     assert console.select(*cols).exceptAll(index.select(*cols)).count() == 0
+
+
+def test_pdf_ocr_backend_needs_its_libraries():
+    from inkwell.operators.backends import PdfOcrBackend
+    try:
+        import fitz
+        import pytesseract
+    except ImportError:
+        with pytest.raises(ImportError, match="PyMuPDF"):
+            PdfOcrBackend()
+    else:
+        assert PdfOcrBackend() is not None
