@@ -63,6 +63,7 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     """Frames with their value as text and the six decoded record fields."""
     text = F.col("value").cast("string")
     return (frames.withColumn("value_text", text)
+            .withColumn("_null_value", F.col("value").isNull())
             .withColumn("_valid", is_json_object(F.col("value_text")))
             .withColumn("_record", F.when(F.col("_valid"), F.from_json(F.col("value_text"), RECORD)))
             .select("*", *[F.col(f"_record.{c}").alias(c) for c in RECORD_FIELDS])
@@ -85,7 +86,7 @@ def filter_nonempty(records: DataFrame) -> DataFrame:
 
 def drop_reason() -> Column:
     """Why the enrichment drops a decoded frame, NULL when it keeps it."""
-    return (F.when(F.col("value").isNull(), "null_value")
+    return (F.when(F.col("_null_value"), "null_value")
             .when(~F.col("_valid"), "bad_json")
             .when(~has_content(), "no_content"))
 
@@ -99,12 +100,17 @@ def quarantine_frames(frames: DataFrame) -> DataFrame:
 
 def drop_counts(frames: DataFrame) -> DataFrame:
     """Per topic partition: frames in total, lost by reason, and passed on."""
+    return drop_counts_decoded(decode_frames(frames))
+
+
+def drop_counts_decoded(decoded: DataFrame) -> DataFrame:
+    """:func:`drop_counts` over frames already run through :func:`decode_frames`."""
     reason = drop_reason()
 
     def n(cond):
         return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
 
-    decoded = decode_frames(frames).withColumn("_reason", reason)
+    decoded = decoded.withColumn("_reason", reason)
     r = F.col("_reason")
     return (decoded.groupBy("partition")
             .agg(F.count(F.lit(1)).alias("n_frames"),
