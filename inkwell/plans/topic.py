@@ -114,8 +114,10 @@ def index_upsert_by_uuid(spark: SparkSession, tables_dir: str, index_dir: str |
 
 
 def call_model(spark: SparkSession, tables_dir: str, client_factory=DigestStandInModel,
-               out_dir: str | None = None, num_partitions: int | None = None) -> DataFrame:
+               out_dir: str | None = None, num_partitions: int | None = None,
+               max_attempts: int = 1) -> DataFrame:
     """One model request per kept frame; the reply or the error is stored once.
+    ``max_attempts`` above 1 retries failed requests (never authentication errors).
 
     The default client is the offline stand-in model; pass a factory for a real
     endpoint, e.g. ``lambda: ChatCompletionsClient(url, model)``.
@@ -125,7 +127,7 @@ def call_model(spark: SparkSession, tables_dir: str, client_factory=DigestStandI
         "prompt", enrich.user_prompt(F.col("file_name"), F.col("content")))
     partitions = num_partitions or spark.sparkContext.defaultParallelism
     calls = run_model_calls(prompts, "prompt", client_factory, [*FRAME_KEY, "uuid"],
-                            num_partitions=partitions)
+                            num_partitions=partitions, max_attempts=max_attempts)
     return write_table(calls, out_dir)
 
 
