@@ -19,6 +19,7 @@ from inkwell.operators import extract, inbox, records
 from inkwell.schemas import RECORD_FIELDS
 from inkwell.sinks.files import archive_plan
 from inkwell.sinks.tables import write_jsonl, write_table
+from inkwell.sinks.versions import write_batch_once
 from inkwell.sources.folders import scan_folders, stream_folders
 
 FILE_KEY = inbox.FILE_KEY
@@ -59,8 +60,8 @@ def watch_folders(inboxes: DataFrame, out_dir: str, checkpoint_dir: str,
     """Watch the inboxes' folders and record each arriving file once.
 
     Each micro-batch extracts, writes records and JSON lines to its own
-    ``batch_id=N`` folders (a replayed batch replaces them) and archives its
-    files, so the next batch never sees them again.
+    ``batch_id=N`` folders (once: a replayed batch finds them stored) and
+    archives its files, so the next batch never sees them again.
     """
     spark = inboxes.sparkSession
     listing = stream_folders(spark, _roots(inboxes), max_files_per_trigger)
@@ -69,13 +70,12 @@ def watch_folders(inboxes: DataFrame, out_dir: str, checkpoint_dir: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        folder = f"{out_dir}/records/batch_id={batch_id}"
-        _records(batch, backend_factory, None).write.mode("overwrite").parquet(folder)
-        stored = batch.sparkSession.read.parquet(folder)
-        (stored.select(*RECORD_FIELDS).write.mode("overwrite").option("ignoreNullFields", "false")
-         .json(f"{out_dir}/jsonl/batch_id={batch_id}"))
-        archive_plan(stored.select(*FILE_KEY, "file_name"), inboxes,
-                     f"{out_dir}/archive_moves/batch_id={batch_id}", move_files=move_files)
+        built = _records(batch, backend_factory, None)
+        stored = batch.sparkSession.read.parquet(write_batch_once(built, f"{out_dir}/records", batch_id))
+        write_batch_once(stored.select(*RECORD_FIELDS), f"{out_dir}/jsonl", batch_id, fmt="json",
+                         options={"ignoreNullFields": "false"})
+        archive_plan(stored.select(*FILE_KEY, "file_name"), inboxes, f"{out_dir}/archive_moves",
+                     move_files=move_files, batch_id=batch_id)
         batch.unpersist()
 
     writer = taken.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)

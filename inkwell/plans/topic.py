@@ -18,6 +18,7 @@ from inkwell.schemas import RECORD_FIELDS
 from inkwell.session import fresh_dir
 from inkwell.sinks.index import merge_by_key
 from inkwell.sinks.tables import write_table
+from inkwell.sinks.versions import next_version_path
 from inkwell.sources.tables import read_table
 
 FRAME_KEY = records.FRAME_KEY
@@ -83,12 +84,13 @@ def enrich_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Label every frame of the topic history and write the enriched table once,
-    replacing an earlier backfill at ``out_dir``; returns the stored rows."""
+    as a new version at ``out_dir`` that replaces an earlier backfill for
+    readers (older versions are kept); returns the stored rows."""
     out_dir = out_dir or fresh_dir(spark, "enriched")
     enriched = (labelled_frames(spark, tables_dir)
                 .withColumn("timestamp", processing_timestamp())
                 .select(*FRAME_KEY, *RECORD_FIELDS, "category", "summary", "reliability", "timestamp"))
-    return write_table(enriched, out_dir, mode="overwrite")
+    return write_table(enriched, out_dir)
 
 
 UPSERT_COLUMNS = [*RECORD_FIELDS, "category", "summary", "reliability", "partition", "offset"]
@@ -106,7 +108,7 @@ def index_upsert_by_uuid(spark: SparkSession, tables_dir: str, index_dir: str |
     calls = enrich.first_calls(read_table(spark, tables_dir, "model_replies"))
     labelled = write_table(enrich.label_with_replies(records.filter_nonempty(decoded), calls),
                            fresh_dir(spark, "upsert-staging"))
-    write_table(labelled.where(F.col("uuid").isNull()), f"{index_dir}/_no_uuid", mode="append")
+    write_table(labelled.where(F.col("uuid").isNull()), f"{index_dir}/_no_uuid")
     merged = merge_by_key(labelled.where(F.col("uuid").isNotNull())
                           .select(*UPSERT_COLUMNS, "frame_time"),
                           index_dir, "uuid", ["frame_time", "partition", "offset"])
@@ -141,7 +143,7 @@ def category_classifier(spark: SparkSession, tables_dir: str, out_dir: str | Non
     if training.limit(1).count() == 0:
         raise ValueError("the index holds no document labelled with one of the categories to learn from")
     model = classifier.fit_classifier(training)
-    model.write().overwrite().save(f"{out_dir}/model")
+    model.write().save(next_version_path(spark, f"{out_dir}/model"))
     predictions = write_table(classifier.predict_categories(model, _kept(spark, tables_dir), FRAME_KEY),
                               f"{out_dir}/predictions")
     write_table(classifier.agreement(predictions, enrich_documents(spark, tables_dir), FRAME_KEY),

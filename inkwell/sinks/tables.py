@@ -1,7 +1,9 @@
 """Table and JSON-lines writers.
 
 Writing a table and reading it back is how jobs cut lineage: the model is never
-called twice for the same rows, and reports read stored rows.
+called twice for the same rows, and reports read stored rows. Tables are
+append-only folders of versions (:mod:`inkwell.sinks.versions`): a rewrite adds
+a newer version and never deletes what was there.
 """
 
 from __future__ import annotations
@@ -9,16 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from inkwell.schemas import RECORD_FIELDS
+from inkwell.sinks.versions import write_version
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None
-                ) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the stored rows."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def write_table(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as the next version of the table at ``table_dir`` and return
+    the stored rows."""
+    return write_version(df, table_dir, partition_by)
 
 
 def write_jsonl(records: DataFrame, path: str, mode: str = "append") -> None:

@@ -4,8 +4,9 @@ A listing stream (from :func:`inkwell.sources.folders.stream_folders` or a store
 listing table) is de-duplicated on (path, modificationTime) in the query's state
 store: a copy of a listing row is dropped, a path that returns with a later
 time is a new file, and nothing is taken twice across restarts. Records,
-JSON lines and archive moves of each micro-batch go to ``batch_id=N`` folders
-in overwrite mode, so a replayed batch replaces its own output.
+JSON lines and archive moves of each micro-batch go to ``batch_id=N`` folders,
+once: a batch replayed after a stop finds its output stored and is not
+extracted, written or archived again.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from inkwell.operators import inbox, records
 from inkwell.operators.records import is_json_object
 from inkwell.schemas import DEFAULT_TOPIC, RECORD_FIELDS
 from inkwell.sinks.files import archive_plan
+from inkwell.sinks.versions import write_batch_once
 
 FILE_KEY = inbox.FILE_KEY
 RECORD_COLUMNS = [*FILE_KEY, *RECORD_FIELDS, "extract_failed"]
@@ -54,12 +56,11 @@ def start_ingest_stream(listing: DataFrame, inboxes: DataFrame, page_summary: Da
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         built = records.build_records(batch, summary=page_summary).select(*RECORD_COLUMNS)
-        built.write.mode("overwrite").parquet(f"{out_dir}/records/batch_id={batch_id}")
-        stored = spark.read.parquet(f"{out_dir}/records/batch_id={batch_id}")
-        (stored.select(*RECORD_FIELDS).write.mode("overwrite").option("ignoreNullFields", "false")
-         .json(f"{out_dir}/jsonl/batch_id={batch_id}"))
-        archive_plan(stored.select(*FILE_KEY, "file_name"), inboxes,
-                     f"{out_dir}/archive_moves/batch_id={batch_id}", move_files=move_files)
+        stored = spark.read.parquet(write_batch_once(built, f"{out_dir}/records", batch_id))
+        write_batch_once(stored.select(*RECORD_FIELDS), f"{out_dir}/jsonl", batch_id, fmt="json",
+                         options={"ignoreNullFields": "false"})
+        archive_plan(stored.select(*FILE_KEY, "file_name"), inboxes, f"{out_dir}/archive_moves",
+                     move_files=move_files, batch_id=batch_id)
 
     writer = taken.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -93,15 +94,12 @@ def start_log_shipper(lines: DataFrame, out_dir: str, checkpoint_dir: str, echo_
         spark = batch.sparkSession
         text = strip_ws(F.col("line"))
         checked = batch.withColumn("_blank", text == "").withColumn("_valid", is_json_object(text)).cache()
-        (checked.agg(F.count(F.lit(1)).alias("n_lines"),
-                     F.sum((~F.col("_blank") & ~F.col("_valid")).cast("long")).alias("n_unparsed"),
-                     F.sum(F.col("_blank").cast("long")).alias("n_blank"))
-         .withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").parquet(f"{out_dir}/metrics/batch_id={batch_id}"))
-        frames = log_frames(checked.drop("_valid", "_blank"))
-        frames.orderBy("part_file", "line_no").write.mode("overwrite").parquet(
-            f"{out_dir}/topic/batch_id={batch_id}")
-        stored = spark.read.parquet(f"{out_dir}/topic/batch_id={batch_id}")
+        write_batch_once(checked.agg(F.count(F.lit(1)).alias("n_lines"),
+                                     F.sum((~F.col("_blank") & ~F.col("_valid")).cast("long")).alias("n_unparsed"),
+                                     F.sum(F.col("_blank").cast("long")).alias("n_blank")),
+                         f"{out_dir}/metrics", batch_id)
+        frames = log_frames(checked.drop("_valid", "_blank")).orderBy("part_file", "line_no")
+        stored = spark.read.parquet(write_batch_once(frames, f"{out_dir}/topic", batch_id))
         if kafka_options:
             stored.select("topic", "value").write.format("kafka").options(**kafka_options).save()
         if echo_rows:

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from inkwell.plans.folders import ingest_folders, watch_folders
+from inkwell.sinks.versions import read_batches
 from tests.test_jobs import FakeBackend
 
 
@@ -69,8 +70,8 @@ def test_watched_folder_takes_each_file_once(spark, scratch):
     with open(f"{root}/g.txt", "wb") as fh:
         fh.write(b"arrived later")
     watch_folders(inboxes, out, ckpt, FakeBackend, available_now=True).awaitTermination()
-    rows = spark.read.parquet(f"{out}/records").drop("batch_id").collect()
+    rows = read_batches(spark, f"{out}/records").collect()
     assert sorted(r["file_name"] for r in rows) == ["a.txt", "b.TXT", "c.txt", "d.pdf", "e.png", "f.docx", "g.txt"]
     check([r for r in rows if r["file_name"] != "g.txt"])
-    moves = spark.read.parquet(f"{out}/archive_moves")
+    moves = read_batches(spark, f"{out}/archive_moves")
     assert moves.where(F.col("status") != "moved").count() == 0

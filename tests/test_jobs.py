@@ -13,6 +13,7 @@ from inkwell.operators import enrich, extract
 from inkwell.operators.model import DigestStandInModel, call_model
 from inkwell.plans import ingest, streams, topic
 from inkwell.sinks.index import merge_by_key
+from inkwell.sinks.versions import read_latest
 from inkwell.sources.tables import stream_table
 from inkwell.streaming import enrich_stream as es
 
@@ -85,7 +86,7 @@ def test_index_merge_is_idempotent(spark, scratch):
 
 def test_classifier_beats_majority(spark, sf001, scratch):
     predictions = topic.category_classifier(spark, sf001, scratch)
-    report = spark.read.parquet(f"{scratch}/agreement").first()
+    report = read_latest(spark, f"{scratch}/agreement").first()
     assert report["agreement"] >= 0.6
     assert predictions.count() == topic.filter_nonempty(spark, sf001).count()
 
@@ -135,7 +136,7 @@ def test_ingest_batch_writes_json_lines(spark, sf001, scratch):
     stored = ingest.ingest_inbox_batch(spark, sf001, scratch)
     lines = spark.read.json(f"{scratch}/jsonl")
     assert lines.count() == stored.count()
-    moves = spark.read.parquet(f"{scratch}/archive_moves")
+    moves = read_latest(spark, f"{scratch}/archive_moves")
     assert moves.where(F.col("archive_path").isNull()).count() == 0
     assert moves.count() == stored.count()
 
