@@ -128,12 +128,14 @@ def test_search_tokens_and_filters(spark):
     from inkwell.operators.reports import search_documents
     rows = [("d1", "u1", "a.txt", "recipe", 5, "Il FORNO caldo, for real"),
             ("d2", "u2", "b.txt", "recipe", 6, "forni e fornelli"),
-            ("d3", "u3", "c.txt", "other", 7, "un caffè al bar"),
+            ("d3", "u3", "c.txt", "other", 7, "un caffe\u0300 al bar"),
+            ("d6", "u6", "f.txt", "other", 4, "un caff\u00e8 al bar"),
             ("d4", "u4", "d.txt", "other", 8, "caffè-forno"),
             ("d5", "u5", "e.txt", "other", 9, None)]
     index = spark.createDataFrame(rows, "doc_id string, uuid string, file_name string, category string, "
                                         "reliability int, content string")
     got = {r["doc_id"]: r["matched_terms"] for r in search_documents(index, ["forno", "for", "caffè"]).collect()}
-    assert got == {"d1": 2, "d4": 2}
+    # d3 spells the accent as a combining mark, which does not match.
+    assert got == {"d1": 2, "d4": 2, "d6": 1}
     filtered = search_documents(index, ["forno"], {"category": "other"}).collect()
     assert [r["doc_id"] for r in filtered] == ["d4"]
