@@ -146,3 +146,17 @@ def test_strict_labelling_keeps_only_known_categories(spark, sf001):
     assert cats <= {"personal", "business", "game", "payment", "recipe", "receipt", "other", "error"}
     bad = labelled.where((F.col("category") != "error") & ~F.col("reliability").between(1, 10))
     assert bad.count() == 0 and labelled.count() == kept.count()
+
+
+def test_classifier_held_out_accuracy(spark, sf001):
+    from inkwell.operators import classifier
+    rows = classifier.training_rows(spark.read.parquet(f"{sf001}/index_docs.parquet")).withColumn(
+        "_fold", F.abs(F.xxhash64("content")) % 5)
+    train, test = rows.where(F.col("_fold") != 0), rows.where(F.col("_fold") == 0).withColumn(
+        "_id", F.monotonically_increasing_id())
+    model = classifier.fit_classifier(train.drop("_fold"))
+    predicted = classifier.predict_categories(model, test.select("_id", "content"), ["_id"])
+    joined = predicted.join(test.select("_id", F.col("category").alias("truth")), "_id")
+    accuracy = joined.where(F.col("category") == F.col("truth")).count() / joined.count()
+    majority = test.groupBy("category").count().agg(F.max("count")).first()[0] / test.count()
+    assert joined.count() == test.count() and accuracy >= 0.6 and accuracy > majority + 0.2
