@@ -7,6 +7,8 @@ return the stored table, so a reader never triggers another model request.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,13 +84,16 @@ def enrich_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                       "summary", "reliability")
 
 
-def enrich_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def enrich_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                    clock: datetime | None = None) -> DataFrame:
     """Label every frame of the topic history and write the enriched table once,
     as a new version at ``out_dir`` that replaces an earlier backfill for
-    readers (older versions are kept); returns the stored rows."""
+    readers (older versions are kept); returns the stored rows. ``clock`` fixes
+    the processing time stamped on every row (default: now)."""
     out_dir = out_dir or fresh_dir(spark, "enriched")
+    stamp = processing_timestamp(F.lit(clock).cast("timestamp") if clock is not None else None)
     enriched = (labelled_frames(spark, tables_dir)
-                .withColumn("timestamp", processing_timestamp())
+                .withColumn("timestamp", stamp)
                 .select(*FRAME_KEY, *RECORD_FIELDS, "category", "summary", "reliability", "timestamp"))
     return write_table(enriched, out_dir)
 

@@ -35,3 +35,11 @@ def test_backfill_rerun_adds_a_version(spark, sf001, scratch):
     second = topic.enrich_backfill(spark, sf001, scratch).count()
     assert first == second == versions.read_latest(spark, scratch).count()
     assert len(versions.versions(spark, scratch)) == 2
+
+
+def test_backfill_with_fixed_clock(spark, sf001, scratch):
+    import datetime as dt
+    clock = dt.datetime(2024, 1, 1, 0, 0, 0, 123000, tzinfo=dt.timezone.utc)
+    stored = topic.enrich_backfill(spark, sf001, scratch, clock=clock)
+    assert [r["timestamp"] for r in stored.select("timestamp").distinct().collect()] == \
+        ["2024-01-01T00:00:00.123+0000"]
