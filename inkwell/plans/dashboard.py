@@ -15,54 +15,67 @@ def _index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reliability_top5(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most frequent scores plus Other."""
     return reports.reliability_top5(_index(spark, tables_dir))
 
 
 def reliability_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percentage of documents per score."""
     return reports.reliability_share(_index(spark, tables_dir))
 
 
 def count_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents per category."""
     return reports.count_by_category(_index(spark, tables_dir))
 
 
 def avg_size_by_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean file size per score."""
     return reports.avg_size_by_reliability(_index(spark, tables_dir))
 
 
 def avg_reliability_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean score per category (the flagship report)."""
     return reports.avg_reliability_by_category(_index(spark, tables_dir))
 
 
 def avg_reliability_by_category_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean score per category, failed calls left out."""
     return reports.avg_reliability_by_category_valid(_index(spark, tables_dir))
 
 
 def top3_extension_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean score of the three most used extensions."""
     return reports.top3_extension_reliability(_index(spark, tables_dir))
 
 
 def size_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total MB per category."""
     return reports.size_by_category(_index(spark, tables_dir))
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All seven charts from one scan, as one long table."""
     return reports.dashboard_refresh(_index(spark, tables_dir))
 
 
 def documents_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents and failed enrichments per day."""
     return reports.documents_per_day(_index(spark, tables_dir))
 
 
 def reliability_top5_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top-five chart as a sharded terms count."""
     return reports.reliability_top5_approx(_index(spark, tables_dir))
 
 
 def distinct_files_by_category_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct file names per category."""
     return reports.distinct_files_by_category_approx(_index(spark, tables_dir))
 
 
 def size_quantiles_by_category_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate size percentiles per category."""
     return reports.size_quantiles_by_category_approx(_index(spark, tables_dir))
 
 
@@ -72,6 +85,7 @@ STOCK_SEARCH_TERMS = ["forno", "bonifico", "caffè"]
 
 def search_documents(spark: SparkSession, tables_dir: str, terms: list[str] | None = None,
                      filters: dict | None = None) -> DataFrame:
+    """Index rows containing any of the given keywords."""
     return reports.search_documents(_index(spark, tables_dir), terms or STOCK_SEARCH_TERMS, filters)
 
 
@@ -82,8 +96,10 @@ def validate_enrichment(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 def dedupe_index_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The index with rows a replayed batch repeated kept once."""
     return reports.dedupe_replays(_index(spark, tables_dir))
 
 
 def duplicate_content_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identical texts indexed under different uuids."""
     return reports.duplicate_content_groups(_index(spark, tables_dir))

@@ -59,23 +59,28 @@ def scanned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files a batch scan of the watched folders takes, with their inbox."""
     return scanned(spark, tables_dir).select(*FILE_KEY, "length", "inbox_id")
 
 
 def skipped_files_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files the scan skips (outside any inbox, in a subfolder, hidden, empty), with the reason."""
     return inbox.skipped_files(_listing(spark, tables_dir), _inboxes(spark, tables_dir))
 
 
 def redropped_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paths dropped more than once, with first and last time."""
     return inbox.redropped_names(_listing(spark, tables_dir))
 
 
 def detect_format(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extractor class of each file by its path ending."""
     files = _distinct(spark, tables_dir)
     return files.select(*FILE_KEY, format_expr(F.col("path")).alias("format"))
 
 
 def file_extension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Base name and extension as records store them."""
     files = _distinct(spark, tables_dir)
     name = name_expr(F.col("path"))
     return files.select(*FILE_KEY, name.alias("file_name"), extension_expr(name).alias("file_extension"))
@@ -88,11 +93,13 @@ def last_edit_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_uuid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeatable UUIDv5 of path and modification time."""
     files = _distinct(spark, tables_dir)
     return files.select(*FILE_KEY, uuid_expr(F.col("path"), F.col("modificationTime")).alias("uuid"))
 
 
 def content_base64(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File bytes as one-line Base64."""
     files = _distinct(spark, tables_dir)
     return files.select(*FILE_KEY, base64_expr(F.col("content")).alias("content_base64"))
 
@@ -103,24 +110,29 @@ def _of_format(spark: SparkSession, tables_dir: str, fmt: str) -> DataFrame:
 
 
 def extract_txt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text files decoded as strict UTF-8 with normalized line ends."""
     files = extract.with_format(_distinct(spark, tables_dir))
     return (files.where(F.col("format") == "text")
             .select(*FILE_KEY, extract.decode_text_file(F.col("content")).alias("content")))
 
 
 def extract_image_ocr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """OCR text of an image's first frame."""
     return _of_format(spark, tables_dir, "image").select(*FILE_KEY, F.col("first_page_ocr").alias("content"))
 
 
 def extract_pdf_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A PDF's text layers joined in page order."""
     return _of_format(spark, tables_dir, "pdf").select(*FILE_KEY, extract.pdf_layer_text().alias("text"))
 
 
 def extract_pdf_ocr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A PDF's OCR text joined in page order."""
     return _of_format(spark, tables_dir, "pdf").select(*FILE_KEY, extract.pdf_ocr_text().alias("text"))
 
 
 def extract_pdf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text layer, or OCR when the whole layer is empty or unreadable."""
     return _of_format(spark, tables_dir, "pdf").select(
         *FILE_KEY, extract.pdf_content().alias("content"), extract.pdf_uses_ocr().alias("used_ocr"))
 
@@ -130,6 +142,7 @@ def _extracted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_content(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each scanned file's text by format; failures isolated per file."""
     return _extracted(spark, tables_dir).select(*FILE_KEY, "format", F.col("text").alias("content"),
                                                 "extract_failed")
 

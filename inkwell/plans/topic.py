@@ -35,10 +35,12 @@ def _kept(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each frame parsed into the six record fields."""
     return records.decode_records(_frames(spark, tables_dir))
 
 
 def filter_nonempty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded records with content."""
     return _kept(spark, tables_dir)
 
 
@@ -49,25 +51,30 @@ def quarantine_bad_frames(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 
 def decode_drop_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: frames lost by reason and passed."""
     return records.drop_counts(_frames(spark, tables_dir))
 
 
 def read_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The JSON-lines log as typed records, corrupt lines flagged."""
     return records.read_log_lines(read_table(spark, tables_dir, "ingest_lines"))
 
 
 def build_prompt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model's user message per kept frame (content cut to 2,300 characters)."""
     kept = _kept(spark, tables_dir)
     return kept.select(*FRAME_KEY, "uuid", enrich.user_prompt(F.col("file_name"), F.col("content")).alias("prompt"))
 
 
 def truncate_content(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Content cut for the prompt, with a flag when cut."""
     kept = _kept(spark, tables_dir)
     return kept.select(*FRAME_KEY, truncate(F.col("content")).alias("content_cut"),
                        (F.length("content") > F.lit(2300)).alias("was_cut"))
 
 
 def build_prompt_single(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The single-message layout's document part, uncut."""
     kept = _kept(spark, tables_dir)
     return kept.select(*FRAME_KEY, enrich.single_document_part(F.col("file_name"), F.col("content"))
                        .alias("document_part"))
@@ -80,6 +87,7 @@ def labelled_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category, summary and score per kept frame from the recorded calls."""
     return labelled_frames(spark, tables_dir).select(*FRAME_KEY, "uuid", "file_name", "category",
                                                       "summary", "reliability")
 
