@@ -22,11 +22,6 @@ def strip_ws(text: Column) -> Column:
     return F.regexp_replace(text, _STRIP_PATTERN, "")
 
 
-def is_blank(text: Column) -> Column:
-    """True when the text is empty or white space only."""
-    return strip_ws(text) == ""
-
-
 def truncate(text: Column, max_chars: int = PROMPT_MAX_CHARS) -> Column:
     """The first ``max_chars`` code points."""
     return F.substring(text, 1, max_chars)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from inkwell.functions.reply import error_labels, labels_or_error, parse_reply, parse_reply_strict
 from inkwell.functions.text import PROMPT_MAX_CHARS, truncate
-from inkwell.schemas import CATEGORIES
 
 # The fixed instructions sent with every document (pipeline layout).
 SYSTEM_PROMPT = (
@@ -160,7 +159,3 @@ def error_counts(replies: DataFrame) -> DataFrame:
                  F.count_distinct("uuid").alias("n_uuids"),
                  F.min("requested_at").alias("first_at"),
                  F.max("requested_at").alias("last_at")))
-
-
-def is_known_category(category: Column) -> Column:
-    return category.isin(*CATEGORIES)

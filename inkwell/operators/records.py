@@ -52,13 +52,6 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(F.json_object_keys(text).isNotNull() & ends_as_object, F.lit(False))
 
 
-def parse_record(text: Column) -> Column:
-    """Parse JSON text as a record struct. Member names match exactly, extra
-    members are ignored, a missing or mistyped member gives NULL for its field
-    alone; text that is not one JSON object gives NULL in every field."""
-    return F.when(is_json_object(text), F.from_json(text, RECORD))
-
-
 def decode_frames(frames: DataFrame) -> DataFrame:
     """Frames with their value as text and the six decoded record fields."""
     text = F.col("value").cast("string")

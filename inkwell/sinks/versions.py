@@ -78,11 +78,6 @@ def read_latest(spark: SparkSession, table_dir: str, schema: str | None = None)
     return spark.createDataFrame([], schema) if schema is not None else None
 
 
-def batch_written(spark: SparkSession, folder: str, batch_id: int) -> bool:
-    """True when a complete attempt of this micro-batch is already stored."""
-    return any(complete for _, _, complete in _subfolders(spark, f"{folder}/batch_id={batch_id}"))
-
-
 def batch_attempt_path(folder: str, batch_id: int) -> str:
     return f"{folder.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}"
 

@@ -139,3 +139,10 @@ def test_search_tokens_and_filters(spark):
     assert got == {"d1": 2, "d4": 2, "d6": 1}
     filtered = search_documents(index, ["forno"], {"category": "other"}).collect()
     assert [r["doc_id"] for r in filtered] == ["d4"]
+
+
+def test_single_prompt_layout(spark):
+    from inkwell.operators.enrich import SINGLE_PROMPT_INSTRUCTIONS, single_prompt
+    df = spark.createDataFrame([("a.txt", "line 1\nline 2")], "n string, c string")
+    got = df.select(single_prompt(F.col("n"), F.col("c")).alias("p")).first()["p"]
+    assert got == SINGLE_PROMPT_INSTRUCTIONS + "\nfilename: a.txt, content: line 1\nline 2"

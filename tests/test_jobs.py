@@ -328,3 +328,14 @@ def test_pdf_ocr_backend_needs_its_libraries():
             PdfOcrBackend()
     else:
         assert PdfOcrBackend() is not None
+
+
+def test_auth_error_uuids_and_index_reader(spark, sf001, scratch):
+    from inkwell.plans import replies
+    from inkwell.sinks.index import read_index
+    auth = {r["uuid"] for r in replies.auth_error_uuids(spark, sf001).collect()}
+    outcomes = replies.retry_model_calls(spark, sf001)
+    assert auth == {r["uuid"] for r in outcomes.where(F.col("status") == "auth_error").collect()}
+    assert read_index(spark, f"{scratch}/nothing") is None
+    merge_by_key(spark.createDataFrame([("u1", 1)], "uuid string, t int"), f"{scratch}/idx", "uuid", ["t"])
+    assert read_index(spark, f"{scratch}/idx").count() == 1
