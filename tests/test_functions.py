@@ -146,3 +146,24 @@ def test_single_prompt_layout(spark):
     df = spark.createDataFrame([("a.txt", "line 1\nline 2")], "n string, c string")
     got = df.select(single_prompt(F.col("n"), F.col("c")).alias("p")).first()["p"]
     assert got == SINGLE_PROMPT_INSTRUCTIONS + "\nfilename: a.txt, content: line 1\nline 2"
+
+
+def test_frame_decoding_edge_cases(spark):
+    from inkwell.operators.records import decode_records, drop_counts, filter_nonempty, quarantine_frames
+    values = ['{bad', '{}', '[{"content":"a"}]', None, '{"content":" "}',
+              '{"content":"a","file_size_mb":"1.5"}', '{"content":5,"z":1}', '{"content":"x","file_size_mb":2}',
+              '{"uuid":"u","content":"cut', '"text"']
+    frames = spark.createDataFrame([(0, i, v.encode() if v is not None else None) for i, v in enumerate(values)],
+                                   "partition int, offset long, value binary")
+    got = {r["offset"]: r for r in decode_records(frames).collect()}
+    for i in (0, 1, 2, 3, 8, 9):
+        assert all(got[i][c] is None for c in ["uuid", "file_name", "file_size_mb", "content"])
+    assert got[4]["content"] == " " and got[5]["content"] == "a" and got[5]["file_size_mb"] is None
+    assert got[6]["content"] == "5" and got[7]["file_size_mb"] == 2.0
+    kept = sorted(r["offset"] for r in filter_nonempty(decode_records(frames)).collect())
+    assert kept == [4, 5, 6, 7]
+    reasons = {r["offset"]: r["reason"] for r in quarantine_frames(frames).collect()}
+    assert reasons == {0: "bad_json", 1: "no_content", 2: "bad_json", 3: "null_value", 8: "bad_json", 9: "bad_json"}
+    counts = drop_counts(frames).first()
+    assert (counts["n_frames"], counts["n_null_value"], counts["n_bad_json"], counts["n_no_content"],
+            counts["n_passed"]) == (10, 1, 4, 1, 4)
