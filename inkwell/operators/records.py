@@ -37,7 +37,7 @@ def build_records(files: DataFrame, pages: DataFrame | None = None,
     )
 
 
-def record_json(df: DataFrame) -> Column:
+def record_json() -> Column:
     """The record as one JSON object; NULL fields are written as null members."""
     return F.to_json(F.struct(*[F.col(c) for c in RECORD_FIELDS]), {"ignoreNullFields": "false"})
 

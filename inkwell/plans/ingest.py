@@ -204,7 +204,7 @@ def files_to_topic(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     out_dir = out_dir or fresh_dir(spark, "files-to-topic")
     built = records.build_records(scanned(spark, tables_dir), _pages(spark, tables_dir))
     stored = write_table(built.select(*RECORD_COLUMNS), f"{out_dir}/records")
-    frames = stored.select(*FILE_KEY, F.lit(topic).alias("topic"), records.record_json(stored).alias("value"))
+    frames = stored.select(*FILE_KEY, F.lit(topic).alias("topic"), records.record_json().alias("value"))
     publish_frames(frames, f"{out_dir}/topic", FILE_KEY)
     archive_plan(stored.select(*FILE_KEY, "file_name"), _inboxes(spark, tables_dir),
                  f"{out_dir}/archive_moves", move_files=False)
@@ -213,7 +213,7 @@ def files_to_topic(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 def _transported(stored: DataFrame) -> DataFrame:
     """Records carried as JSON text and decoded again, then filtered."""
-    carried = stored.select("uuid", records.record_json(stored).alias("_json"))
+    carried = stored.select("uuid", records.record_json().alias("_json"))
     decoded = carried.select(F.from_json(F.col("_json"), RECORD).alias("_r")).select(
         *[F.col(f"_r.{c}").alias(c) for c in RECORD_FIELDS])
     return records.filter_nonempty(decoded)
