@@ -17,9 +17,9 @@ _MICROS_PER_SECOND = 1_000_000
 def _wall_clock(micros: Column):
     """Split wall-clock epoch microseconds into (date, seconds of day, microseconds)."""
     rem = F.pmod(micros, F.lit(_MICROS_PER_DAY))
-    days = ((micros - rem) / _MICROS_PER_DAY).cast("int")
+    days = F.call_function("div", micros - rem, F.lit(_MICROS_PER_DAY)).cast("int")
     day = F.date_add(F.lit("1970-01-01").cast("date"), days)
-    seconds = (rem / _MICROS_PER_SECOND).cast("long")
+    seconds = F.call_function("div", rem, F.lit(_MICROS_PER_SECOND))
     fraction = F.pmod(rem, F.lit(_MICROS_PER_SECOND))
     return day, seconds, fraction
 

@@ -167,3 +167,13 @@ def test_frame_decoding_edge_cases(spark):
     counts = drop_counts(frames).first()
     assert (counts["n_frames"], counts["n_null_value"], counts["n_bad_json"], counts["n_no_content"],
             counts["n_passed"]) == (10, 1, 4, 1, 4)
+
+
+def test_ctime_far_dates(spark):
+    import time as _time
+    stamps = [dt.datetime(2300, 12, 31, 23, 59, 59, 999999, tzinfo=dt.timezone.utc),
+              dt.datetime(1960, 2, 29, 12, 0, 1, tzinfo=dt.timezone.utc),
+              dt.datetime(9999, 12, 31, 23, 59, 59, tzinfo=dt.timezone.utc)]
+    df = spark.createDataFrame([(s,) for s in stamps], "t timestamp")
+    got = [r["r"] for r in df.select(timefmt.ctime_text(F.col("t")).alias("r")).collect()]
+    assert got == [_time.strftime("%a %b %e %H:%M:%S %Y", s.timetuple()) for s in stamps]
