@@ -5,7 +5,8 @@ version, and readers take the newest complete one (its ``_SUCCESS`` marker is
 written last). A stream writes each micro-batch to ``batch_id=N/attempt=<id>``;
 when a batch is replayed after a stop and a complete attempt already exists,
 the batch is not written again, and an attempt cut short by a crash is never
-read. Listing these folders is metadata work on the driver.
+read. Finding complete versions or batches is one glob for ``_SUCCESS`` markers on
+the driver, however many there are.
 """
 
 from __future__ import annotations
@@ -39,6 +40,14 @@ def _subfolders(spark: SparkSession, path: str) -> list[tuple[str, str, bool]]:
     return found
 
 
+def _complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` that hold a _SUCCESS marker, found with one
+    glob call however many folders there are."""
+    fs, hpath, jvm = _fs(spark, f"{pattern}/_SUCCESS")
+    statuses = fs.globStatus(hpath)
+    return [] if statuses is None else [st.getPath().getParent().toString() for st in statuses]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath, _ = _fs(spark, path)
     return fs.exists(hpath)
@@ -47,9 +56,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 def versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
     """Complete versions of a table, oldest first."""
     out = []
-    for name, full, complete in _subfolders(spark, table_dir):
-        match = _VERSION.match(name)
-        if match and complete:
+    for full in _complete_folders(spark, f"{table_dir.rstrip('/')}/v=*"):
+        match = _VERSION.match(full.rsplit("/", 1)[-1])
+        if match:
             out.append((int(match.group(1)), full))
     return sorted(out)
 
@@ -83,14 +92,13 @@ def batch_attempt_path(folder: str, batch_id: int) -> str:
 
 
 def complete_batches(spark: SparkSession, folder: str) -> list[str]:
-    """One complete attempt per micro-batch (the newest name when several)."""
-    paths = []
-    for name, full, _ in _subfolders(spark, folder):
-        if _BATCH.match(name):
-            attempts = sorted((fp for _, fp, complete in _subfolders(spark, full) if complete))
-            if attempts:
-                paths.append(attempts[-1])
-    return paths
+    """One complete attempt per micro-batch (the last by name when several)."""
+    chosen: dict[str, str] = {}
+    for full in _complete_folders(spark, f"{folder.rstrip('/')}/batch_id=*/attempt=*"):
+        batch = full.rsplit("/", 2)[-2]
+        if _BATCH.match(batch) and full > chosen.get(batch, ""):
+            chosen[batch] = full
+    return sorted(chosen.values())
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str | None = None,
@@ -108,8 +116,7 @@ def read_batches(spark: SparkSession, folder: str, schema: str | None = None,
 
 
 def stored_attempt(spark: SparkSession, folder: str, batch_id: int) -> str | None:
-    attempts = sorted(full for _, full, complete in _subfolders(spark, f"{folder}/batch_id={batch_id}")
-                      if complete)
+    attempts = sorted(_complete_folders(spark, f"{folder.rstrip('/')}/batch_id={batch_id}/attempt=*"))
     return attempts[-1] if attempts else None
 
 
