@@ -17,16 +17,20 @@ _MICROS_PER_SECOND = 1_000_000
 def _wall_clock(micros: Column):
     """Split wall-clock epoch microseconds into (date, seconds of day, microseconds)."""
     rem = F.pmod(micros, F.lit(_MICROS_PER_DAY))
-    days = F.call_function("div", micros - rem, F.lit(_MICROS_PER_DAY)).cast("int")
+    days = _div(micros - rem, _MICROS_PER_DAY).cast("int")
     day = F.date_add(F.lit("1970-01-01").cast("date"), days)
-    seconds = F.call_function("div", rem, F.lit(_MICROS_PER_SECOND))
+    seconds = _div(rem, _MICROS_PER_SECOND)
     fraction = F.pmod(rem, F.lit(_MICROS_PER_SECOND))
     return day, seconds, fraction
 
 
+def _div(a: Column, b: int) -> Column:
+    return F.call_function("div", a, F.lit(b))
+
+
 def _hms(seconds: Column) -> Column:
-    return F.format_string("%02d:%02d:%02d", (seconds / 3600).cast("int"),
-                           F.pmod(seconds / 60, F.lit(60)).cast("int"), F.pmod(seconds, F.lit(60)))
+    return F.format_string("%02d:%02d:%02d", _div(seconds, 3600),
+                           F.pmod(_div(seconds, 60), F.lit(60)), F.pmod(seconds, F.lit(60)))
 
 
 def local_micros(ts: Column, time_zone: Column | str = "UTC") -> Column:
@@ -51,8 +55,8 @@ def utc_compact_micros(ts: Column) -> Column:
     """``ts`` in UTC as ``yyyyMMddHHmmss`` followed by six microsecond digits."""
     day, seconds, fraction = _wall_clock(F.unix_micros(ts))
     text = F.concat(F.date_format(day, "yyyyMMdd"),
-                    F.format_string("%02d%02d%02d%06d", (seconds / 3600).cast("int"),
-                                    F.pmod(seconds / 60, F.lit(60)).cast("int"),
+                    F.format_string("%02d%02d%02d%06d", _div(seconds, 3600),
+                                    F.pmod(_div(seconds, 60), F.lit(60)),
                                     F.pmod(seconds, F.lit(60)), fraction))
     return F.when(ts.isNotNull(), text)
 
@@ -62,7 +66,7 @@ def processing_timestamp(clock: Column | None = None) -> Column:
     clock = F.current_timestamp() if clock is None else clock
     day, seconds, fraction = _wall_clock(F.unix_micros(clock))
     return F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit("T"), _hms(seconds), F.lit("."),
-                    F.lpad((fraction / 1000).cast("int").cast("string"), 3, "0"), F.lit("+0000"))
+                    F.lpad(_div(fraction, 1000).cast("string"), 3, "0"), F.lit("+0000"))
 
 
 # The processing-time text form: milliseconds and a +hhmm or -hhmm offset.
