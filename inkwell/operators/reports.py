@@ -281,3 +281,19 @@ def duplicate_content_groups(index: DataFrame) -> DataFrame:
                  F.count_distinct("uuid").alias("n_uuids"),
                  F.count_distinct("file_name").alias("n_file_names"))
             .where(F.col("n_uuids") >= 2))
+
+
+# The summary length the model is asked to stay under, in words.
+SUMMARY_MAX_WORDS = 25
+
+
+def summary_length_audit(index: DataFrame, max_words: int = SUMMARY_MAX_WORDS) -> DataFrame:
+    """Per category: documents with a summary, summaries of ``max_words`` words or
+    more (the prompt asks for fewer), and the mean word count. A word is a
+    maximal run of non-white-space characters; failed-call rows are left out."""
+    words = F.size(F.filter(F.split(F.col("summary"), r"(?U)\s+"), lambda w: w != ""))
+    rows = index.where(F.col("category").isNotNull() & F.col("summary").isNotNull() & _not_error())
+    return (rows.withColumn("_words", words).groupBy("category")
+            .agg(F.count(F.lit(1)).alias("n_docs"),
+                 F.sum((F.col("_words") >= max_words).cast("long")).alias("n_too_long"),
+                 F.avg(F.col("_words").cast("double")).alias("avg_words")))

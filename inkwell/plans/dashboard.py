@@ -103,3 +103,8 @@ def dedupe_index_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_content_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Identical texts indexed under different uuids."""
     return reports.duplicate_content_groups(_index(spark, tables_dir))
+
+
+def summary_length_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category: summaries at or over the requested 25-word limit, and mean words."""
+    return reports.summary_length_audit(_index(spark, tables_dir))

@@ -160,3 +160,18 @@ def test_classifier_held_out_accuracy(spark, sf001):
     accuracy = joined.where(F.col("category") == F.col("truth")).count() / joined.count()
     majority = test.groupBy("category").count().agg(F.max("count")).first()[0] / test.count()
     assert joined.count() == test.count() and accuracy >= 0.6 and accuracy > majority + 0.2
+
+
+def test_summary_length_audit_brute_force(spark, sf001):
+    from inkwell.plans import dashboard
+    idx = table(sf001, "index_docs")
+    err = (idx["category"] == "error") & (idx["summary"] == "error") & (idx["reliability"] == -1)
+    rows = idx[idx["category"].notna() & idx["summary"].notna() & ~err.fillna(False)].copy()
+    rows["words"] = rows["summary"].map(lambda s: len(s.split()))
+    want = rows.groupby("category").agg(n=("words", "size"), long=("words", lambda w: int((w >= 25).sum())),
+                                        avg=("words", "mean"))
+    got = {r["category"]: r for r in dashboard.summary_length_audit(spark, sf001).collect()}
+    assert set(got) == set(want.index)
+    for cat, row in want.iterrows():
+        assert got[cat]["n_docs"] == row["n"] and got[cat]["n_too_long"] == row["long"]
+        assert abs(got[cat]["avg_words"] - row["avg"]) < 1e-9
