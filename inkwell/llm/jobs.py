@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import secrets
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.llm.chat_repair import repair_conversations
@@ -16,10 +16,12 @@ from inkwell.llm.pseudonyms import pseudonymize
 from inkwell.llm.sharding import assign_shards, document_bytes
 from inkwell.llm.simhash import near_duplicates
 from inkwell.llm.site_lines import drop_site_lines, html_lines
+from inkwell.llm.toxicity import fit_toxicity, toxicity_score
 from inkwell.llm.url_rules import judge_urls, url_host
 from inkwell.sources.tables import read_table
 
 N_SHARDS = 40
+TOXIC_FROM = 0.7
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
              ("net", "/es/", "block"), ("net", "/fr/", "block")]
 
@@ -69,6 +71,19 @@ def repaired_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repair_conversations(read_table(spark, tables_dir, "conversations"))
 
 
+def learnable(id_col: str = "doc_id") -> Column:
+    """Rows whose labels may be learnt from; the others are held out to test on."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 3 != 1, F.lit(True))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the toxicity of its whole text, and whether that is 0.7 or more."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = fit_toxicity(docs, read_table(spark, tables_dir, "labels"), learnable())
+    scored = docs.select("doc_id", (~learnable()).alias("held_out"), toxicity_score(spark, model)(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
 def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: words that repeat benchmark items, and which items."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")

@@ -10,23 +10,30 @@ All of it is column expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "date": r"(?<!\d)(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?!\d)",
     "phone": r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\d)",
     "card": r"(?<!\d)(?:\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}|\d{13,19})(?!\d)",
 }
-# One group for the separator of card numbers, as numbered in the joined pattern.
-ANY = "|".join(PATTERNS.values())
+# Numbers start with a digit, a plus or a capital; looking for that first skips most of a text.
+NUMBERS = "(?=[0-9+A-Z])(?:" + "|".join(p for kind, p in PATTERNS.items() if kind != "email") + ")"
 DIGITS = r"[^0-9]"
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, however often the body names it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def _digest(key: str, *parts: Column) -> Column:
     return F.sha2(F.concat_ws("|", F.lit(key), *parts), 256)
 
@@ -55,7 +62,7 @@ def permute_text(text: Column, key: str, kind: str) -> Column:
 
     def turn(pair: Column, number: Column) -> Column:
         digest = _digest(key, F.lit(kind), number.cast("string"), pair["b"])
-        return F.struct(pair["b"].alias("a"), _shifted(pair["a"], digest).alias("b"))
+        return F.struct(pair["b"].alias("a"), _let(digest, lambda d: _shifted(pair["a"], d)).alias("b"))
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), halves, turn, lambda p: F.concat(p["a"], p["b"]))
 
@@ -107,28 +114,40 @@ def iban_remainder(code: Column) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
-    digits = F.regexp_replace(value, DIGITS, "")
-    body = permute_text(F.substr(digits, F.lit(1), F.length(digits) - 1), key, "card")
-    check = (10 - luhn_sum(F.concat(body, F.lit("0"))) % 10) % 10
-    return F.when(luhn_sum(digits) % 10 == 0, laid_out(F.concat(body, check.cast("string")), value)).otherwise(value)
+    def checked(body: Column) -> Column:
+        return F.concat(body, ((10 - _let(F.concat(body, F.lit("0")), luhn_sum) % 10) % 10).cast("string"))
+
+    def renewed(digits: Column) -> Column:
+        body = permute_text(F.substr(digits, F.lit(1), F.length(digits) - 1), key, "card")
+        return F.when(luhn_sum(digits) % 10 == 0, _let(_let(body, checked), lambda d: laid_out(d, value))).otherwise(value)
+
+    return _let(F.regexp_replace(value, DIGITS, ""), renewed)
 
 
 def _iban(value: Column, key: str) -> Column:
-    code = F.replace(value, F.lit(" "))
-    account = permute_text(F.substr(code, F.lit(5)), key, "iban")
-    country = F.substring(code, 1, 2)
-    check = F.lpad((98 - iban_remainder(F.concat(country, F.lit("00"), account))).cast("string"), 2, "0")
-    renewed = F.concat(country, check, account)
-    spaced = F.when(value == code, renewed).otherwise(F.regexp_replace(renewed, "(.{4})(?=.)", "$1 "))
-    return F.when(iban_remainder(code) == 1, spaced).otherwise(value)
+    country = F.substring(value, 1, 2)
+
+    def checked(account: Column) -> Column:
+        check = F.lpad((98 - iban_remainder(F.concat(country, F.lit("00"), account))).cast("string"), 2, "0")
+        return F.concat(country, check, account)
+
+    def renewed(code: Column) -> Column:
+        other = _let(permute_text(F.substr(code, F.lit(5)), key, "iban"), checked)
+        spaced = F.when(value.contains(" "), F.regexp_replace(other, "(.{4})(?=.)", "$1 ")).otherwise(other)
+        return F.when(iban_remainder(code) == 1, spaced).otherwise(value)
+
+    return _let(F.replace(value, F.lit(" ")), renewed)
 
 
 def _address(value: Column, key: str) -> Column:
     octets = F.transform(F.split(value, "\\."), lambda o: o.cast("long"))
     number = F.aggregate(octets, F.lit(0).cast("long"), lambda t, o: t * 256 + o)
     renewed = permute_number(number, F.lit(65536), F.lit(65536), key, "address")
-    parts = [(F.shiftright(renewed, n) % 256).cast("string") for n in (24, 16, 8, 0)]
-    return F.when(F.array_max(octets) < 256, F.concat_ws(".", *parts)).otherwise(value)
+
+    def dotted(n: Column) -> Column:
+        return F.concat_ws(".", *[(F.shiftright(n, by) % 256).cast("string") for by in (24, 16, 8, 0)])
+
+    return F.when(F.array_max(octets) < 256, _let(renewed, dotted)).otherwise(value)
 
 
 def _date(value: Column, key: str) -> Column:
@@ -155,7 +174,8 @@ def _date(value: Column, key: str) -> Column:
 def _phone(value: Column, key: str) -> Column:
     code = F.regexp_extract(value, r"^\+\d{1,3}", 0)
     rest = F.substr(value, F.length(code) + 1)
-    return F.concat(code, laid_out(permute_text(F.regexp_replace(rest, DIGITS, ""), key, "phone"), rest))
+    digits = permute_text(F.regexp_replace(rest, DIGITS, ""), key, "phone")
+    return F.concat(code, _let(digits, lambda d: laid_out(d, rest)))
 
 
 def _email(value: Column, key: str) -> Column:
@@ -163,14 +183,21 @@ def _email(value: Column, key: str) -> Column:
                     F.substring_index(value, "@", -1))
 
 
-def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one value; what fails its check is returned as it is."""
+def number_pseudonym(value: Column, key: str) -> Column:
+    """The pseudonym of one number or date; what fails its check is returned as it is."""
     def whole(kind: str) -> Column:
         return value.rlike(f"^(?:{PATTERNS[kind]})$")
 
-    return (F.when(value.contains("@"), _email(value, key)).when(value.startswith("+"), _phone(value, key))
-            .when(whole("iban"), _iban(value, key)).when(whole("address"), _address(value, key))
-            .when(whole("date"), _date(value, key)).otherwise(_card(value, key)))
+    return (F.when(value.startswith("+"), _phone(value, key)).when(whole("iban"), _iban(value, key))
+            .when(whole("address"), _address(value, key)).when(whole("date"), _date(value, key))
+            .otherwise(_card(value, key)))
+
+
+def _replaced(text: Column, pattern: str, renew: Callable[[Column], Column]) -> Column:
+    """``text`` with every match of ``pattern`` renewed."""
+    found = F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), renew)
+    return F.array_join(F.zip_with(F.split(text, pattern, -1), found,
+                                   lambda before, value: F.concat(before, F.coalesce(value, F.lit("")))), "")
 
 
 def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
@@ -180,7 +207,7 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     numbers that fail their check. Whoever holds ``key`` can undo the pseudonyms.
     """
     text = F.col(text_col)
-    found = F.transform(F.regexp_extract_all(text, F.lit(ANY), 0), lambda v: pseudonym(v, key))
-    between = F.split(text, ANY, -1)
-    joined = F.array_join(F.zip_with(between, found, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    return docs.withColumn(text_col, F.when(text.rlike(ANY), joined).otherwise(text))
+    emails = _replaced(text, PATTERNS["email"], lambda v: _email(v, key))
+    numbers = _replaced(text, NUMBERS, lambda v: number_pseudonym(v, key))
+    return (docs.withColumn(text_col, F.when(text.contains("@"), emails).otherwise(text))
+            .withColumn(text_col, F.when(text.rlike("[0-9]{2}"), numbers).otherwise(text)))

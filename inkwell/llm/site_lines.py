@@ -14,7 +14,7 @@ BLOCK_TAGS = ("address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form
 def html_lines(html: Column) -> Column:
     """The visible text of a page, one line per block element."""
     text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->", " ")
-    text = F.regexp_replace(text, r"\s+", " ")
+    text = F.regexp_replace(text, r"[\s\u00a0]+", " ")
     text = F.regexp_replace(text, rf"(?i)</?(?:{BLOCK_TAGS})\b[^>]*>", "\n")
     text = F.regexp_replace(text, r"<[a-zA-Z/!][^>]*>", "")
     for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&nbsp;", " "), ("&amp;", "&")):
