@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.llm.chat_repair import repair_conversations
+from inkwell.llm.common import stored
 from inkwell.llm.decontamination import find_hits
 from inkwell.llm.line_quality import clean_lines
 from inkwell.llm.mixing import sampling_plan
@@ -104,4 +105,6 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def site_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The text lines of each page without those that its site repeats."""
     pages = read_table(spark, tables_dir, "pages")
-    return drop_site_lines(pages, url_host(F.col("url")), html_lines(F.col("html"))).drop("html")
+    # Stripping the markup costs far more than the rest, so it is done once.
+    plain = stored(spark, pages.select("page_id", "url", html_lines(F.col("html")).alias("text")), "page-text")
+    return drop_site_lines(plain, url_host(F.col("url")), F.col("text"))

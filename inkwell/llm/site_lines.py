@@ -34,7 +34,7 @@ def drop_site_lines(pages: DataFrame, site: Column, text: Column, max_share: flo
     """
     outputs = ("site", "text", "lines", "dropped_lines")
     columns = [c for c in pages.columns if c not in outputs]
-    lines = F.filter(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), F.trim), lambda x: x != "")
+    lines = F.filter(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.trim(x)), lambda x: x != "")
     split = pages.select(F.struct(*columns).alias("row"), F.coalesce(site, F.lit("")).alias("site"), lines.alias("lines"))
     codes = F.array_distinct(F.transform("lines", lambda x: F.xxhash64(x)))
     counted = split.select("site", F.explode(codes).alias("line")).groupBy("site", "line").agg(F.count("*").alias("n"))

@@ -237,6 +237,9 @@ def train(texts: list[str | None], labels: list[int], epochs: int = 24, batch: i
             model = ToxicityModel(Evidence([words[i] for i in other], y[other]), network)
             _, owner, x, mask = model.window_logits([words[i] for i in chosen])
             sides.append((y[chosen], owner, x, mask))
+    if not sides:
+        network.p["out"][:] = 0
+        return ToxicityModel(Evidence(words, y), network)
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in network.p.items()}
     worst, step = [], 0
     for epoch in range(epochs):
@@ -276,7 +279,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
                  **columns: str) -> ToxicityModel:
     """Train on a bounded sample: ``per_class`` texts of each class at most.
 
-    Without labelled documents the model scores every text 0.5 or near it."""
+    Without labelled documents the model scores every text 0.5."""
     usable = F.lit(True) if usable is None else usable
     rows = labelled_sample(docs, labels, usable, per_class, **columns).orderBy(F.xxhash64("text"), "text").collect()
     return train([r.text for r in rows], [r.label for r in rows])
