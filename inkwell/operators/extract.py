@@ -149,6 +149,8 @@ def _page_rows(backend, path, mtime, fmt, data) -> list[tuple]:
         ocr = list(backend.pdf_page_ocr(data))
     except Exception:
         ocr = None
+    if layers is None and ocr is None:
+        return [(path, mtime, 1, None, None)]
     n = max(len(layers or []), len(ocr or []))
     for i in range(n):
         layer = layers[i] if layers is not None and i < len(layers) else None

@@ -9,10 +9,6 @@ from inkwell.functions.files import file_name
 
 FILE_KEY = ["path", "modificationTime"]
 
-# Above this many inboxes the root lookup runs as a join instead of a map
-# literal in the plan.
-MAX_INLINE_INBOXES = 1000
-
 _INBOX_COLS = ["inbox_id", "root", "time_zone", "archive_root"]
 
 
@@ -30,44 +26,42 @@ def _dir_prefixes(path: Column) -> Column:
                   ).otherwise(F.array().cast("array<string>"))
 
 
+def unique_roots(inboxes: DataFrame) -> DataFrame:
+    """One inbox per root, the one with the smallest id."""
+    return (inboxes.where(F.col("root").isNotNull()).groupBy("root")
+            .agg(F.min(F.struct("inbox_id", "time_zone", "archive_root")).alias("_inbox"))
+            .select("_inbox.inbox_id", "root", "_inbox.time_zone", "_inbox.archive_root"))
+
+
 def assign_inbox(files: DataFrame, inboxes: DataFrame) -> DataFrame:
     """Add inbox_id, root, time_zone and archive_root of the inbox whose root starts
     the path (the deepest one if roots nest); NULLs when no root does.
 
     Roots end in '/', so a root that starts a path equals one of the path's folder
-    prefixes: the lookup is an equality test, never a scan of all inboxes.
+    prefixes: the lookup is an equality join, never a scan of all inboxes. It
+    aggregates, so streams use :func:`join_own_folder` instead.
     """
-    inbox_rows = inboxes.select(*_INBOX_COLS).limit(MAX_INLINE_INBOXES + 1).collect()
-    if len(inbox_rows) <= MAX_INLINE_INBOXES:
-        return _assign_inline(files, inbox_rows)
-    return _assign_by_join(files, inboxes)
-
-
-def _assign_inline(files: DataFrame, inbox_rows) -> DataFrame:
-    if not inbox_rows:
-        return files.select("*", *[F.lit(None).cast(t).alias(c) for c, t in
-                                   zip(_INBOX_COLS, ["bigint", "string", "string", "string"])])
-    entries = []
-    for row in inbox_rows:
-        entries += [F.lit(row["root"]),
-                    F.struct(F.lit(row["inbox_id"]).cast("bigint").alias("inbox_id"),
-                             F.lit(row["root"]).alias("root"),
-                             F.lit(row["time_zone"]).alias("time_zone"),
-                             F.lit(row["archive_root"]).alias("archive_root"))]
-    lookup = F.create_map(*entries)
-    hits = F.filter(F.transform(_dir_prefixes(F.col("path")), lambda p: F.try_element_at(lookup, p)),
-                    lambda hit: hit.isNotNull())
-    return (files.withColumn("_inbox", F.try_element_at(hits, F.lit(1)))
-            .select("*", *[F.col(f"_inbox.{c}").alias(c) for c in _INBOX_COLS]).drop("_inbox"))
-
-
-def _assign_by_join(files: DataFrame, inboxes: DataFrame) -> DataFrame:
-    candidates = (files.select(*FILE_KEY, F.posexplode(_dir_prefixes(F.col("path"))).alias("pos", "root"))
-                  .join(inboxes.select(*_INBOX_COLS), "root")
-                  .groupBy(*FILE_KEY)
-                  .agg(F.min_by(F.struct(*_INBOX_COLS), F.col("pos")).alias("_inbox")))
-    return (files.join(candidates, FILE_KEY, "left")
-            .select("*", *[F.col(f"_inbox.{c}").alias(c) for c in _INBOX_COLS]).drop("_inbox"))
+    found = (files.select("path").distinct().select("path", F.explode(_dir_prefixes(F.col("path"))).alias("root"))
+             .join(unique_roots(inboxes), "root")
+             .groupBy("path").agg(F.max_by(F.struct(*_INBOX_COLS), F.length("root")).alias("_inbox")))
+    return (files.join(found, "path", "left")
+            .select(*[files[c] for c in files.columns], *[F.col(f"_inbox.{c}").alias(c) for c in _INBOX_COLS]))
+
+
+def join_own_folder(files: DataFrame, inboxes: DataFrame, how: str = "inner") -> DataFrame:
+    """The inbox columns of files that lie directly in an inbox root: one equality join
+    on the file's folder, for batches and streams and any number of inboxes."""
+    folder = F.substr(F.col("path"), F.lit(1), F.length("path") - F.length(file_name(F.col("path"))))
+    roots = unique_roots(inboxes).select(F.struct(*_INBOX_COLS).alias("_inbox"), F.col("root").alias("_folder"))
+    return (files.withColumn("_folder", folder).join(roots, "_folder", how)
+            .select(*files.columns, *[F.col(f"_inbox.{c}").alias(c) for c in _INBOX_COLS]))
+
+
+def taken_files(listing: DataFrame, inboxes: DataFrame) -> DataFrame:
+    """Listing rows that a scan takes: directly in an inbox root, not hidden, not empty."""
+    name = file_name(F.col("path"))
+    visible = listing.where(~name.startswith(".") & ~name.startswith("_") & (F.col("length") > 0))
+    return join_own_folder(visible, inboxes)
 
 
 def scan_skip_reason(path: Column, root: Column, length: Column) -> Column:
@@ -94,8 +88,7 @@ def scan_files(listing: DataFrame, inboxes: DataFrame) -> DataFrame:
     root, not hidden, not empty; one row per file version. Skipped rows are
     dropped before the de-duplication shuffle. Keeps every listing column plus
     the inbox columns."""
-    taken = classify_scan(listing, inboxes).where(F.col("skip_reason").isNull()).drop("skip_reason")
-    return distinct_files(taken)
+    return distinct_files(taken_files(listing, inboxes))
 
 
 def skipped_files(listing: DataFrame, inboxes: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from inkwell.operators.inbox import FILE_KEY
 from inkwell.schemas import RECORD, RECORD_FIELDS
 
 FRAME_KEY = ["partition", "offset"]
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def build_records(files: DataFrame, pages: DataFrame | None = None,
@@ -46,10 +47,30 @@ def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object: its top level parses as an object
     (``json_object_keys`` walks only the top-level members) and nothing but
     JSON white space follows the closing brace. This costs far less than a
-    second full parse; Spark's JSON reader leniencies (such as single quotes)
-    still apply."""
+    second full parse. A second object or other text after the first is told by
+    the length of the text as an array. Only texts with an apostrophe are parsed
+    in full, since the reader would take it for a quote."""
     ends_as_object = F.rtrim(text, F.lit(" \t\n\r")).endswith("}")
-    return F.coalesce(F.json_object_keys(text).isNotNull() & ends_as_object, F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    strict = F.from_json(text, "map<string,string>", STRICT).isNotNull()
+    quoted = F.when(text.contains("'"), strict).otherwise(F.lit(True))
+    return F.coalesce(F.json_object_keys(text).isNotNull() & ends_as_object & alone & quoted, F.lit(False))
+
+
+def decoded_record(text: Column) -> Column:
+    """The six fields of a valid JSON object; a member of the wrong type gives NULL,
+    an object or array in a text field too."""
+    record = F.from_json(text, RECORD, STRICT)
+
+    def checked(name: str) -> Column:
+        value = record[name]
+        if RECORD[name].dataType.typeName() != "string":
+            return value.alias(name)
+        member = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant"))
+        nested = F.substring(value, 1, 1).isin("{", "[") & F.coalesce(member.rlike("^(OBJECT|ARRAY)"), F.lit(False))
+        return F.when(nested, F.lit(None)).otherwise(value).alias(name)
+
+    return F.struct(*[checked(c) for c in RECORD_FIELDS])
 
 
 def decode_frames(frames: DataFrame) -> DataFrame:
@@ -58,7 +79,7 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     return (frames.withColumn("value_text", text)
             .withColumn("_null_value", F.col("value").isNull())
             .withColumn("_valid", is_json_object(F.col("value_text")))
-            .withColumn("_record", F.when(F.col("_valid"), F.from_json(F.col("value_text"), RECORD)))
+            .withColumn("_record", F.when(F.col("_valid"), decoded_record(F.col("value_text"))))
             .select("*", *[F.col(f"_record.{c}").alias(c) for c in RECORD_FIELDS])
             .drop("_record"))
 
@@ -122,6 +143,6 @@ def read_log_lines(lines: DataFrame) -> DataFrame:
     kept = lines.withColumn("_text", text).where(F.col("_text") != "")
     valid = is_json_object(F.col("_text"))
     return (kept.withColumn("_valid", valid)
-            .withColumn("_record", F.when(F.col("_valid"), F.from_json(F.col("_text"), RECORD)))
+            .withColumn("_record", F.when(F.col("_valid"), decoded_record(F.col("_text"))))
             .select("part_file", "line_no", *[F.col(f"_record.{c}").alias(c) for c in RECORD_FIELDS],
                     (~F.col("_valid")).alias("corrupt")))

@@ -249,14 +249,18 @@ def search_documents(index: DataFrame, terms: list[str], filters: dict | None =
             .select("doc_id", "uuid", "file_name", "category", "reliability", "matched_terms"))
 
 
-def validate_enrichment(index: DataFrame) -> DataFrame:
-    """Rows whose labels break the reply contract, with the first problem:
+def label_problem() -> Column:
+    """The first way in which a row's labels break the reply contract, NULL if none:
     'error' (failed call), 'category' (not one of the seven), 'score' (NULL or
     outside 1-10)."""
-    problem = (F.when(F.coalesce(is_error_row(), F.lit(False)), "error")
+    return (F.when(F.coalesce(is_error_row(), F.lit(False)), "error")
                .when(~F.coalesce(F.col("category").isin(*CATEGORIES), F.lit(False)), "category")
                .when(F.col("reliability").isNull() | ~F.col("reliability").between(1, 10), "score"))
-    return (index.withColumn("problem", problem).where(F.col("problem").isNotNull())
+
+
+def validate_enrichment(index: DataFrame) -> DataFrame:
+    """Rows whose labels break the reply contract, with the first problem."""
+    return (index.withColumn("problem", label_problem()).where(F.col("problem").isNotNull())
             .select("doc_id", "uuid", "problem"))
 
 

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from inkwell.functions.timefmt import processing_timestamp
 from inkwell.operators import reports
+from inkwell.operators.enrich import user_prompt
+from inkwell.operators.model import stand_in_labels
+from inkwell.plans.topic import enrich_backfill
 from inkwell.session import fresh_dir
 from inkwell.sinks.tables import write_table
-from inkwell.sources.tables import read_table
+from inkwell.sources.tables import read_table, table_path
 
 
 def _index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,3 +113,27 @@ def duplicate_content_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def summary_length_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category: summaries at or over the requested 25-word limit, and mean words."""
     return reports.summary_length_audit(_index(spark, tables_dir))
+
+
+def repair_failed_enrichments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ask the stand-in model again about rows with failed or unusable labels, and store
+    the repaired index as a new version. Good labels and the record fields stay."""
+    index = _index(spark, tables_dir)
+    flagged = reports.label_problem().isNotNull()
+    new = F.when(flagged, stand_in_labels(user_prompt(F.col("file_name"), F.col("content")), F.col("file_name")))
+    asked = index.withColumn("_new", new).withColumn(
+        "status", F.when(~flagged, "kept").when(F.col("_new").isNull(), "failed").otherwise("repaired"))
+    renewed = {c: F.col(f"_new.{c}") for c in ("category", "summary", "reliability")} | {"timestamp": processing_timestamp()}
+    repaired = asked.withColumns({c: F.when(F.col("status") == "repaired", value).otherwise(F.col(c))
+                                  for c, value in renewed.items()}).drop("_new")
+    stored = write_table(repaired, out_dir or fresh_dir(spark, "repaired-index"))
+    return stored.select("doc_id", "uuid", "category", "summary", "reliability", "status")
+
+
+def backfill_dashboard(spark: SparkSession, tables_dir: str, out_dir: str | None = None, runs: int = 2) -> DataFrame:
+    """All seven charts over the enriched table that the topic backfill stored. Each run
+    replaces the one before for readers, so repeating it changes nothing."""
+    out_dir = out_dir or fresh_dir(spark, "backfill-dashboard")
+    for _ in range(runs):
+        enrich_backfill(spark, tables_dir, out_dir=table_path(out_dir, "index_docs"))
+    return dashboard_refresh(spark, out_dir)

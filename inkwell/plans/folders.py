@@ -1,39 +1,38 @@
 """Ingest straight from watched folders of real files.
 
-The batch job scans the folders with Spark's ``binaryFile`` source; the stream
-watches them. Both apply the scan rules, get PDF and image text from a backend
-run inside the tasks (:func:`inkwell.operators.extract.render_pages`), build the
-six-field records, write them as JSON lines and move each processed file to its
-inbox's archive folder.
+Each pass scans the folders, gets PDF and image text from a backend run inside the
+tasks (:func:`inkwell.operators.extract.render_pages`), stores the six-field records
+and their JSON lines, and moves each processed file to its inbox's archive folder. So
+a name can be dropped again and is a new file then.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from inkwell.operators import extract, inbox, records
 from inkwell.schemas import RECORD_FIELDS
 from inkwell.sinks.files import archive_plan
 from inkwell.sinks.tables import write_jsonl, write_table
-from inkwell.sinks.versions import write_batch_once
-from inkwell.sources.folders import scan_folders, stream_folders
+from inkwell.sinks.versions import versions
+from inkwell.sources.folders import scan_folders
 
 FILE_KEY = inbox.FILE_KEY
 RECORD_COLUMNS = [*FILE_KEY, *RECORD_FIELDS, "extract_failed"]
 
 
-def _roots(inboxes: DataFrame) -> list[str]:
-    return [r["root"] for r in inboxes.select("root").limit(inbox.MAX_INLINE_INBOXES + 1).collect()]
-
-
 def _records(files: DataFrame, backend_factory: Callable[[], object] | None, num_partitions: int | None
              ) -> DataFrame:
-    pages = (extract.render_pages(files, backend_factory, num_partitions) if backend_factory
-             else files.sparkSession.createDataFrame([], extract.PAGE_SCHEMA))
+    if backend_factory:
+        pages = extract.render_pages(files, backend_factory, num_partitions)
+    elif extract.with_format(files).where(F.col("format").isin("pdf", "image")).isEmpty():
+        pages = files.sparkSession.createDataFrame([], extract.PAGE_SCHEMA)
+    else:
+        raise ValueError("PDF or image files have arrived, and they need a backend_factory")
     return records.build_records(files, pages).select(*RECORD_COLUMNS)
 
 
@@ -41,43 +40,35 @@ def ingest_folders(inboxes: DataFrame, out_dir: str, backend_factory: Callable[[
                    move_files: bool = True, num_partitions: int | None = None) -> DataFrame:
     """One record per file now in the inboxes' folders; returns the stored records.
 
-    Without a backend, PDFs and images get no pages: a PDF's text is then empty
-    and an image's content NULL (flagged extract_failed).
+    Files that an earlier pass recorded and could not move, because it was stopped,
+    are moved now and not recorded again. Without a backend, PDFs and images raise.
     """
     spark = inboxes.sparkSession
-    files = inbox.scan_files(scan_folders(spark, _roots(inboxes)), inboxes)
+    roots = [r.root for r in inbox.unique_roots(inboxes).select("root").collect()]
+    files = inbox.scan_files(scan_folders(spark, roots), inboxes)
+    left = None
+    passes = [path for _, path in versions(spark, f"{out_dir}/records")]
+    if passes:
+        # Where files are moved, only the last pass can have left some behind.
+        done = spark.read.parquet(*(passes[-1:] if move_files else passes)).select(*FILE_KEY, "file_name")
+        if move_files:
+            left = write_table(done.join(files, FILE_KEY, "left_semi"), f"{out_dir}/left_behind")
+        files = files.join(done, FILE_KEY, "left_anti")
     stored = write_table(_records(files, backend_factory, num_partitions), f"{out_dir}/records")
     write_jsonl(stored, f"{out_dir}/jsonl")
-    archive_plan(stored.select(*FILE_KEY, "file_name"), inboxes, f"{out_dir}/archive_moves",
+    processed = stored.select(*FILE_KEY, "file_name")
+    archive_plan(processed.unionByName(left) if left else processed, inboxes, f"{out_dir}/archive_moves",
                  move_files=move_files)
     return stored
 
 
-def watch_folders(inboxes: DataFrame, out_dir: str, checkpoint_dir: str,
-                  backend_factory: Callable[[], object] | None = None, move_files: bool = True,
-                  max_files_per_trigger: int = 1000, available_now: bool = False,
-                  processing_time: str = "10 seconds") -> StreamingQuery:
-    """Watch the inboxes' folders and record each arriving file once.
-
-    Each micro-batch extracts, writes records and JSON lines to its own
-    ``batch_id=N`` folders (once: a replayed batch finds them stored) and
-    archives its files, so the next batch never sees them again.
-    """
-    spark = inboxes.sparkSession
-    listing = stream_folders(spark, _roots(inboxes), max_files_per_trigger)
-    taken = (inbox.classify_scan(listing, inboxes).where(F.col("skip_reason").isNull())
-             .drop("skip_reason"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        built = _records(batch, backend_factory, None)
-        stored = batch.sparkSession.read.parquet(write_batch_once(built, f"{out_dir}/records", batch_id))
-        write_batch_once(stored.select(*RECORD_FIELDS), f"{out_dir}/jsonl", batch_id, fmt="json",
-                         options={"ignoreNullFields": "false"})
-        archive_plan(stored.select(*FILE_KEY, "file_name"), inboxes, f"{out_dir}/archive_moves",
-                     move_files=move_files, batch_id=batch_id)
-        batch.unpersist()
-
-    writer = taken.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+def watch_folders(inboxes: DataFrame, out_dir: str, backend_factory: Callable[[], object] | None = None,
+                  pause_seconds: float = 10, passes: int | None = None, num_partitions: int | None = None) -> None:
+    """Ingest the folders again and again, each file once, with a pause between passes;
+    for ever, or for the given number of passes. It can be stopped and restarted."""
+    done = 0
+    while passes is None or done < passes:
+        if done:
+            time.sleep(pause_seconds)
+        ingest_folders(inboxes, out_dir, backend_factory, num_partitions=num_partitions)
+        done += 1

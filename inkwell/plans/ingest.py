@@ -19,8 +19,8 @@ from inkwell.functions.files import file_name as name_expr
 from inkwell.functions.timefmt import ctime_text
 from inkwell.operators import extract, inbox, records
 from inkwell.operators.enrich import user_prompt
-from inkwell.operators.model import stand_in_error, stand_in_reply
-from inkwell.functions.reply import labels_or_error
+from inkwell.operators.model import stand_in_labels
+from inkwell.functions.reply import error_labels
 from inkwell.schemas import DEFAULT_TOPIC, RECORD, RECORD_FIELDS
 from inkwell.session import fresh_dir
 from inkwell.sinks.files import archive_plan, publish_frames
@@ -195,11 +195,12 @@ def ingest_inbox_batch(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def files_to_topic(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                   topic: str = DEFAULT_TOPIC) -> DataFrame:
+                   topic: str = DEFAULT_TOPIC, move_files: bool = False) -> DataFrame:
     """Publish one JSON frame per scanned file straight to the record topic.
 
     Frames already published (by path and time) are skipped, so a re-run after a
-    stop sends each frame once. Returns the frames of this run's records.
+    stop sends each frame once. Returns the frames of this run's records. The files are
+    then archived with ``move_files``, else their moves are planned.
     """
     out_dir = out_dir or fresh_dir(spark, "files-to-topic")
     built = records.build_records(scanned(spark, tables_dir), _pages(spark, tables_dir))
@@ -207,7 +208,7 @@ def files_to_topic(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     frames = stored.select(*FILE_KEY, F.lit(topic).alias("topic"), records.record_json().alias("value"))
     publish_frames(frames, f"{out_dir}/topic", FILE_KEY)
     archive_plan(stored.select(*FILE_KEY, "file_name"), _inboxes(spark, tables_dir),
-                 f"{out_dir}/archive_moves", move_files=False)
+                 f"{out_dir}/archive_moves", move_files=move_files)
     return frames
 
 
@@ -221,10 +222,8 @@ def _transported(stored: DataFrame) -> DataFrame:
 
 def _stand_in_labelled(kept: DataFrame) -> DataFrame:
     prompt = user_prompt(F.col("file_name"), F.col("content"))
-    called = kept.withColumn("_prompt", prompt).select(
-        "*", stand_in_reply(F.col("_prompt"), F.col("file_name")).alias("reply"),
-        stand_in_error(F.col("_prompt")).alias("error"))
-    return called.withColumn("_l", labels_or_error(F.col("reply"))).select(
+    labels = F.coalesce(stand_in_labels(prompt, F.col("file_name")), error_labels())
+    return kept.withColumn("_l", labels).select(
         *RECORD_FIELDS, "_l.category", "_l.summary", "_l.reliability")
 
 

@@ -2,7 +2,9 @@
 
 A table is a folder of versions ``v=<number>-<id>``; a write adds the next
 version, and readers take the newest complete one (its ``_SUCCESS`` marker is
-written last). A stream writes each micro-batch to ``batch_id=N/attempt=<id>``;
+written last). A stream writes each micro-batch to
+``query=<id>/batch_id=N/attempt=<id>``; the query id comes from its checkpoint, so a
+new checkpoint over an old folder starts a new set of batches;
 when a batch is replayed after a stop and a complete attempt already exists,
 the batch is not written again, and an attempt cut short by a crash is never
 read. Finding complete versions or batches is one glob for ``_SUCCESS`` markers on
@@ -87,16 +89,18 @@ def read_latest(spark: SparkSession, table_dir: str, schema: str | None = None)
     return spark.createDataFrame([], schema) if schema is not None else None
 
 
-def batch_attempt_path(folder: str, batch_id: int) -> str:
-    return f"{folder.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}"
+def batch_folder(spark: SparkSession, folder: str, batch_id: int) -> str:
+    """Where the running query keeps the attempts of one micro-batch."""
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+    return f"{folder.rstrip('/')}/query={query}/batch_id={batch_id}"
 
 
 def complete_batches(spark: SparkSession, folder: str) -> list[str]:
-    """One complete attempt per micro-batch (the last by name when several)."""
+    """One complete attempt per query and micro-batch (the last by name when several)."""
     chosen: dict[str, str] = {}
-    for full in _complete_folders(spark, f"{folder.rstrip('/')}/batch_id=*/attempt=*"):
-        batch = full.rsplit("/", 2)[-2]
-        if _BATCH.match(batch) and full > chosen.get(batch, ""):
+    for full in _complete_folders(spark, f"{folder.rstrip('/')}/query=*/batch_id=*/attempt=*"):
+        batch = full.rsplit("/", 1)[0]
+        if _BATCH.match(batch.rsplit("/", 1)[-1]) and full > chosen.get(batch, ""):
             chosen[batch] = full
     return sorted(chosen.values())
 
@@ -104,7 +108,7 @@ def complete_batches(spark: SparkSession, folder: str) -> list[str]:
 def read_batches(spark: SparkSession, folder: str, schema: str | None = None,
                  keep_batch_id: bool = False) -> DataFrame:
     """All stored micro-batches of a stream sink, one attempt each, without the
-    attempt column (and the batch id unless kept). Empty (with ``schema``)
+    attempt column (and the query and batch ids unless kept). Empty (with ``schema``)
     before the first batch."""
     paths = complete_batches(spark, folder)
     if not paths:
@@ -112,14 +116,21 @@ def read_batches(spark: SparkSession, folder: str, schema: str | None = None,
             raise FileNotFoundError(f"no complete batch under {folder}")
         return spark.createDataFrame([], schema)
     stored = spark.read.option("basePath", folder.rstrip("/")).parquet(*paths).drop("attempt")
-    return stored if keep_batch_id else stored.drop("batch_id")
+    return stored if keep_batch_id else stored.drop("query", "batch_id")
 
 
 def stored_attempt(spark: SparkSession, folder: str, batch_id: int) -> str | None:
-    attempts = sorted(_complete_folders(spark, f"{folder.rstrip('/')}/batch_id={batch_id}/attempt=*"))
+    attempts = sorted(_complete_folders(spark, f"{batch_folder(spark, folder, batch_id)}/attempt=*"))
     return attempts[-1] if attempts else None
 
 
+def consume_if_stored(batch: DataFrame, folder: str, batch_id: int) -> None:
+    """Run a replayed micro-batch whose output is stored already. A query with state
+    needs that, since its state is committed by running the batch."""
+    if stored_attempt(batch.sparkSession, folder, batch_id):
+        batch.write.format("noop").mode("overwrite").save()
+
+
 def write_batch_once(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet",
                      options: dict | None = None) -> str:
     """Store one micro-batch's output unless a complete attempt already exists
@@ -129,6 +140,6 @@ def write_batch_once(df: DataFrame, folder: str, batch_id: int, fmt: str = "parq
     done = stored_attempt(spark, folder, batch_id)
     if done:
         return done
-    path = batch_attempt_path(folder, batch_id)
+    path = f"{batch_folder(spark, folder, batch_id)}/attempt={uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").options(**(options or {})).format(fmt).save(path)
     return path

@@ -1,54 +1,18 @@
-"""Watched folders read with Spark's ``binaryFile`` source, batch or streaming.
+"""Watched folders of real files, read with Spark's ``binaryFile`` source.
 
-Both give the listing shape (path, modificationTime, length, content) that the
-ingest jobs take. Spark's file source skips zero-byte files and names starting
-with '.' or '_', and a streaming source never takes a path it has already seen,
-even with a later time; archive files out of the inbox so names can be reused.
+They give the listing shape (path, modificationTime, length, content) that the ingest
+jobs take. A folder is watched by scanning it again, since a streaming file source
+never takes a path twice, even when the file is new.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-BINARY_FILE = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("modificationTime", T.TimestampType()),
-    T.StructField("length", T.LongType()),
-    T.StructField("content", T.BinaryType()),
-])
-
-
-def _plain_path(path):
-    """Local paths come back as 'file:/...'; store them as plain paths."""
-    return F.regexp_replace(path, r"^file:(?=/)", "")
 
 
 def scan_folders(spark: SparkSession, roots: list[str]) -> DataFrame:
-    """Every file now directly in the given folders, with its bytes."""
-    frames = [spark.read.format("binaryFile").load(root) for root in roots]
-    listing = frames[0]
-    for frame in frames[1:]:
-        listing = listing.unionByName(frame)
-    return listing.withColumn("path", _plain_path(F.col("path")))
-
-
-def stream_folders(spark: SparkSession, roots: list[str], max_files_per_trigger: int = 1000,
-                   max_file_age: str = "3650d", archive_dir: str | None = None) -> DataFrame:
-    """New files in the given folders as a stream, at most ``max_files_per_trigger``
-    per micro-batch and per folder. ``max_file_age`` is raised so files of any
-    age are taken. With ``archive_dir``, Spark moves each file there once its
-    batch is committed (it keeps the source path below the archive folder)."""
-    streams = []
-    for root in roots:
-        reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE)
-                  .option("maxFilesPerTrigger", str(max_files_per_trigger))
-                  .option("maxFileAge", max_file_age))
-        if archive_dir:
-            reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-        streams.append(reader.load(root))
-    listing = streams[0]
-    for frame in streams[1:]:
-        listing = listing.unionByName(frame)
-    return listing.withColumn("path", _plain_path(F.col("path")))
+    """Every file now directly in the given folders, with its bytes, in one scan. Local
+    paths, which come back as 'file:/...', are given as plain paths."""
+    listing = spark.read.format("binaryFile").load(roots)
+    return listing.withColumn("path", F.regexp_replace("path", r"^file:(?=/)", ""))

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from inkwell.sinks.versions import versions
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Batch read of ``<tables_dir>/<name>.parquet`` (a file or a folder of parts)."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Batch read of ``<tables_dir>/<name>.parquet``: a file, a folder of parts, or a
+    table that a job wrote in versions, of which the newest complete one is read."""
+    path = table_path(tables_dir, name)
+    stored = versions(spark, path)
+    return spark.read.parquet(stored[-1][1] if stored else path)
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -31,7 +36,8 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     """
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    # Files of any age are taken; the default drops those a week older than the newest.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "3650000d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_dir(spark, path):

@@ -1,7 +1,6 @@
 """Folder ingest and log shipping as streams.
 
-A listing stream (from :func:`inkwell.sources.folders.stream_folders` or a stored
-listing table) is de-duplicated on (path, modificationTime) in the query's state
+A listing stream (a stored listing table that grows) is de-duplicated on (path, modificationTime) in the query's state
 store: a copy of a listing row is dropped, a path that returns with a later
 time is a new file, and nothing is taken twice across restarts. Records,
 JSON lines and archive moves of each micro-batch go to ``batch_id=N`` folders,
@@ -20,7 +19,7 @@ from inkwell.operators import inbox, records
 from inkwell.operators.records import is_json_object
 from inkwell.schemas import DEFAULT_TOPIC, RECORD_FIELDS
 from inkwell.sinks.files import archive_plan
-from inkwell.sinks.versions import write_batch_once
+from inkwell.sinks.versions import consume_if_stored, write_batch_once
 
 FILE_KEY = inbox.FILE_KEY
 RECORD_COLUMNS = [*FILE_KEY, *RECORD_FIELDS, "extract_failed"]
@@ -32,8 +31,7 @@ FRAME_SCHEMA = "part_file STRING, line_no BIGINT, topic STRING, value STRING"
 def new_files(listing: DataFrame, inboxes: DataFrame) -> DataFrame:
     """Arriving file versions a scan takes, each once. Skipped rows are dropped
     first, so the de-duplication state holds only (path, time) of taken files."""
-    classified = inbox.classify_scan(listing, inboxes)
-    return classified.where(F.col("skip_reason").isNull()).drop("skip_reason").dropDuplicates(FILE_KEY)
+    return inbox.taken_files(listing, inboxes).dropDuplicates(FILE_KEY)
 
 
 def start_file_stream(listing: DataFrame, inboxes: DataFrame, out_dir: str, checkpoint_dir: str,
@@ -55,7 +53,10 @@ def start_ingest_stream(listing: DataFrame, inboxes: DataFrame, page_summary: Da
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        built = records.build_records(batch, summary=page_summary).select(*RECORD_COLUMNS)
+        consume_if_stored(batch, f"{out_dir}/records", batch_id)
+        # Only the pages of this batch's files are joined.
+        pages = page_summary.join(batch.select(*FILE_KEY), FILE_KEY, "left_semi")
+        built = records.build_records(batch, summary=pages).select(*RECORD_COLUMNS)
         stored = spark.read.parquet(write_batch_once(built, f"{out_dir}/records", batch_id))
         write_batch_once(stored.select(*RECORD_FIELDS), f"{out_dir}/jsonl", batch_id, fmt="json",
                          options={"ignoreNullFields": "false"})
@@ -71,18 +72,19 @@ def log_frames(lines: DataFrame, default_topic: str = DEFAULT_TOPIC) -> DataFram
     """Log lines that are one JSON object, as topic frames.
 
     The topic is the object's 'tap' member when that is a non-empty string, else
-    the default. The value is the object re-serialized with every member kept.
+    the default. The value is the object re-serialized with every member kept; a line
+    that repeats a member name is passed on as it is.
     """
     text = strip_ws(F.col("line"))
     parsed = F.try_parse_json(text)
     tap = F.try_variant_get(parsed, "$.tap", "variant")
-    tap_text = F.when(F.schema_of_variant(tap) == "STRING", F.try_variant_get(parsed, "$.tap", "string"))
-    return (lines.withColumn("_valid", is_json_object(text) & parsed.isNotNull())
-            .where(F.col("_valid"))
+    tap_text = F.when(parsed.isNull(), F.get_json_object(text, "$.tap")).when(
+        F.schema_of_variant(tap) == "STRING", F.try_variant_get(parsed, "$.tap", "string"))
+    return (lines.where(is_json_object(text))
             .select("part_file", "line_no",
                     F.when(F.coalesce(tap_text, F.lit("")) != "", tap_text).otherwise(F.lit(default_topic))
                     .alias("topic"),
-                    F.to_json(parsed).alias("value")))
+                    F.coalesce(F.to_json(parsed), text).alias("value")))
 
 
 def start_log_shipper(lines: DataFrame, out_dir: str, checkpoint_dir: str, echo_rows: int = 20,
@@ -98,10 +100,12 @@ def start_log_shipper(lines: DataFrame, out_dir: str, checkpoint_dir: str, echo_
                                      F.sum((~F.col("_blank") & ~F.col("_valid")).cast("long")).alias("n_unparsed"),
                                      F.sum(F.col("_blank").cast("long")).alias("n_blank")),
                          f"{out_dir}/metrics", batch_id)
-        frames = log_frames(checked.drop("_valid", "_blank")).orderBy("part_file", "line_no")
+        frames = log_frames(checked.drop("_valid", "_blank"))
         stored = spark.read.parquet(write_batch_once(frames, f"{out_dir}/topic", batch_id))
         if kafka_options:
             stored.select("topic", "value").write.format("kafka").options(**kafka_options).save()
+        # Every record is echoed to a table; the console shows the first ones.
+        write_batch_once(stored.select("topic", "value"), f"{out_dir}/echo", batch_id, fmt="json")
         if echo_rows:
             stored.select("value").show(echo_rows, truncate=False)
         checked.unpersist()

@@ -4,10 +4,12 @@ recorded and archived."""
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from inkwell.operators.inbox import scan_files
 from inkwell.plans.folders import ingest_folders, watch_folders
-from inkwell.sinks.versions import read_batches
+from inkwell.sinks.versions import versions
 from tests.test_jobs import FakeBackend
 
 
@@ -61,17 +63,60 @@ def test_batch_ingest_of_a_folder(spark, scratch):
     assert sorted(os.listdir(root)) == [".hidden.txt", "_tmp.txt", "empty.txt", "storage"]
 
 
-def test_watched_folder_takes_each_file_once(spark, scratch):
-    root, archive = f"{scratch}/inbox", f"{scratch}/archive"
+def drop(path, data):
+    with open(path, "wb") as fh:
+        fh.write(data)
+
+
+def test_a_watched_folder_takes_a_name_again(spark, scratch):
+    root, archive, out = f"{scratch}/inbox", f"{scratch}/archive", f"{scratch}/out"
     make_inbox(root)
     inboxes = inboxes_for(spark, root, archive)
-    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
-    watch_folders(inboxes, out, ckpt, FakeBackend, max_files_per_trigger=2, available_now=True).awaitTermination()
-    with open(f"{root}/g.txt", "wb") as fh:
-        fh.write(b"arrived later")
-    watch_folders(inboxes, out, ckpt, FakeBackend, available_now=True).awaitTermination()
-    rows = read_batches(spark, f"{out}/records").collect()
-    assert sorted(r["file_name"] for r in rows) == ["a.txt", "b.TXT", "c.txt", "d.pdf", "e.png", "f.docx", "g.txt"]
-    check([r for r in rows if r["file_name"] != "g.txt"])
-    moves = read_batches(spark, f"{out}/archive_moves")
-    assert moves.where(F.col("status") != "moved").count() == 0
+    watch_folders(inboxes, out, FakeBackend, passes=1)
+    for text in (b"first", b"second", b"third"):
+        drop(f"{root}/scan.txt", text)
+        watch_folders(inboxes, out, FakeBackend, pause_seconds=0, passes=2)
+    rows = spark.read.parquet(*[path for _, path in versions(spark, f"{out}/records")]).collect()
+    check([r for r in rows if r["file_name"] != "scan.txt"])
+    assert sorted(r["content"] for r in rows if r["file_name"] == "scan.txt") == ["first", "second", "third"]
+    archived = [open(f"{d}/scan.txt", "rb").read() for d, _, names in os.walk(archive) if "scan.txt" in names]
+    assert sorted(archived) == [b"first", b"second", b"third"]
+
+
+def test_files_left_by_a_stopped_pass_are_moved_and_not_recorded_again(spark, scratch):
+    root, archive, out = f"{scratch}/inbox", f"{scratch}/archive", f"{scratch}/out"
+    os.makedirs(root)
+    drop(f"{root}/a.txt", b"text")
+    inboxes = inboxes_for(spark, root, archive)
+    ingest_folders(inboxes, out, move_files=False)
+    assert ingest_folders(inboxes, out).count() == 0
+    assert os.listdir(root) == [] and os.listdir(archive) == ["a.txt"]
+
+
+def test_many_inboxes_and_a_shared_root(spark, scratch):
+    os.makedirs(f"{scratch}/real")
+    drop(f"{scratch}/real/a.txt", b"text")
+    inboxes = spark.range(1, 3000).selectExpr(
+        "id as inbox_id", f"if(id > 2990, '{scratch}/real/', concat('/none/', id, '/')) as root",
+        "'UTC' as time_zone", f"'{scratch}/archive/' as archive_root")
+    listing = spark.createDataFrame([(f"{scratch}/real/a.txt", 4), ("/none/2000/b.txt", 1), ("/none/2000/sub/c.txt", 1)],
+                                    "path string, length long").withColumn("modificationTime", F.current_timestamp())
+    taken = {r.path.rsplit("/", 1)[1]: r.inbox_id for r in scan_files(listing, inboxes).collect()}
+    assert taken == {"a.txt": 2991, "b.txt": 2000}
+
+
+def test_pdfs_need_a_backend_and_unreadable_ones_are_flagged(spark, scratch):
+    class Broken(FakeBackend):
+        def pdf_text_layers(self, data):
+            raise ValueError("made up for the test")
+
+        pdf_page_ocr = pdf_text_layers
+
+    root = f"{scratch}/inbox"
+    os.makedirs(root)
+    drop(f"{root}/a.pdf", b"page")
+    inboxes = inboxes_for(spark, root, f"{scratch}/archive")
+    with pytest.raises(ValueError, match="backend"):
+        ingest_folders(inboxes, f"{scratch}/out")
+    row = ingest_folders(inboxes, f"{scratch}/out", Broken).first()
+    assert row.content is None and row.extract_failed

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from inkwell.operators import enrich, extract
-from inkwell.operators.model import DigestStandInModel, call_model
+from inkwell.operators.model import DigestStandInModel, call_model, is_auth_error
 from inkwell.plans import ingest, streams, topic
 from inkwell.sinks.index import merge_by_key
 from inkwell.sinks.versions import read_latest
@@ -60,8 +60,9 @@ def test_one_model_request_per_row(spark, scratch):
 def test_stand_in_expression_matches_client(spark):
     prompts = [f"filename: n{i}.txt\ncontent: body {i}" for i in range(200)]
     df = spark.createDataFrame([(p, p.split("\n")[0][10:]) for p in prompts], "prompt string, name string")
-    from inkwell.operators.model import stand_in_reply
-    native = [r["r"] for r in df.select(stand_in_reply(F.col("prompt"), F.col("name")).alias("r")).collect()]
+    from inkwell.operators.model import stand_in_labels
+    labels = df.select(stand_in_labels(F.col("prompt"), F.col("name")).alias("r")).collect()
+    native = [r["r"] and "category: {}, summary: {}, reliability: {}".format(*r["r"]) for r in labels]
     model = DigestStandInModel()
     expected = []
     for p in prompts:
@@ -226,15 +227,18 @@ class FlakyModel:
 
 
 def test_model_retries_and_auth_errors(spark):
-    rows = spark.createDataFrame([(1, "plain"), (2, "flaky"), (3, "locked")], "id int, prompt string")
+    rows = spark.createDataFrame([(1, "plain"), (2, "flaky")], "id int, prompt string")
     out = {r["id"]: r for r in call_model(rows, "prompt", FlakyModel, ["id"], num_partitions=1,
                                           backoff_seconds=0.0).collect()}
     assert (out[1]["attempts"], out[1]["error"]) == (1, None)
     assert (out[2]["attempts"], out[2]["reply"] is not None) == (3, True)
-    assert out[3]["attempts"] == 1 and out[3]["error"].startswith("PermissionError: AuthenticationError")
+    locked = spark.createDataFrame([(3, "locked")], "id int, prompt string")
+    with pytest.raises(Exception, match="refused the key"):
+        call_model(locked, "prompt", FlakyModel, ["id"]).collect()
+    assert is_auth_error("HTTPError: HTTP Error 401: Unauthorized") and not is_auth_error("HTTPError: HTTP Error 500: x")
 
 
-def test_inbox_lookup_join_matches_inline(spark, monkeypatch):
+def test_inbox_lookup_takes_the_deepest_root(spark):
     from inkwell.operators import inbox
     inboxes = spark.createDataFrame([(1, "/a/", "UTC", "/arch/a/"), (2, "/a/b/", "Asia/Tokyo", "/arch/b/"),
                                      (3, "/c d/", "Europe/Rome", "/arch/c/")],
@@ -242,11 +246,8 @@ def test_inbox_lookup_join_matches_inline(spark, monkeypatch):
     files = spark.createDataFrame([(p, T0, 1) for p in ["/a/x.txt", "/a/b/y.txt", "/a/b/c/z.txt", "/c d/é.pdf",
                                                          "/elsewhere/q.txt", "/a", "noslash"]],
                                   "path string, modificationTime timestamp, length long")
-    inline = sorted(map(tuple, inbox.assign_inbox(files, inboxes).select("path", "inbox_id").collect()))
-    monkeypatch.setattr(inbox, "MAX_INLINE_INBOXES", 1)
-    joined = sorted(map(tuple, inbox.assign_inbox(files, inboxes).select("path", "inbox_id").collect()))
-    assert inline == joined
-    assert dict(inline) == {"/a/x.txt": 1, "/a/b/y.txt": 2, "/a/b/c/z.txt": 2, "/c d/é.pdf": 3,
+    found = inbox.assign_inbox(files, inboxes).select("path", "inbox_id").collect()
+    assert dict(map(tuple, found)) == {"/a/x.txt": 1, "/a/b/y.txt": 2, "/a/b/c/z.txt": 2, "/c d/é.pdf": 3,
                             "/elsewhere/q.txt": None, "/a": None, "noslash": None}
 
 

@@ -24,7 +24,7 @@ def test_batch_written_once(spark, scratch):
     folder = f"{scratch}/sink"
     versions.write_batch_once(spark.createDataFrame([(1,)], "x int"), folder, 0)
     versions.write_batch_once(spark.createDataFrame([(99,)], "x int"), folder, 0)
-    assert len(os.listdir(f"{folder}/batch_id=0")) == 1
+    assert len(os.listdir(f"{folder}/query=none/batch_id=0")) == 1
     versions.write_batch_once(spark.createDataFrame([(2,)], "x int"), folder, 1)
     got = versions.read_batches(spark, folder, keep_batch_id=True)
     assert sorted((r["batch_id"], r["x"]) for r in got.collect()) == [(0, 1), (1, 2)]
