@@ -57,11 +57,9 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(F.json_object_keys(text).isNotNull() & ends_as_object & alone & quoted, F.lit(False))
 
 
-def decoded_record(text: Column) -> Column:
-    """The six fields of a valid JSON object; a member of the wrong type gives NULL,
-    an object or array in a text field too."""
-    record = F.from_json(text, RECORD, STRICT)
-
+def checked_fields(text: Column, record: Column) -> list[Column]:
+    """The six fields of ``record``, parsed from ``text``; an object or array in a text
+    field gives NULL, as any member of the wrong type does."""
     def checked(name: str) -> Column:
         value = record[name]
         if RECORD[name].dataType.typeName() != "string":
@@ -70,7 +68,7 @@ def decoded_record(text: Column) -> Column:
         nested = F.substring(value, 1, 1).isin("{", "[") & F.coalesce(member.rlike("^(OBJECT|ARRAY)"), F.lit(False))
         return F.when(nested, F.lit(None)).otherwise(value).alias(name)
 
-    return F.struct(*[checked(c) for c in RECORD_FIELDS])
+    return [checked(c) for c in RECORD_FIELDS]
 
 
 def decode_frames(frames: DataFrame) -> DataFrame:
@@ -79,8 +77,8 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     return (frames.withColumn("value_text", text)
             .withColumn("_null_value", F.col("value").isNull())
             .withColumn("_valid", is_json_object(F.col("value_text")))
-            .withColumn("_record", F.when(F.col("_valid"), decoded_record(F.col("value_text"))))
-            .select("*", *[F.col(f"_record.{c}").alias(c) for c in RECORD_FIELDS])
+            .withColumn("_record", F.when(F.col("_valid"), F.from_json(F.col("value_text"), RECORD, STRICT)))
+            .select("*", *checked_fields(F.col("value_text"), F.col("_record")))
             .drop("_record"))
 
 
@@ -143,6 +141,6 @@ def read_log_lines(lines: DataFrame) -> DataFrame:
     kept = lines.withColumn("_text", text).where(F.col("_text") != "")
     valid = is_json_object(F.col("_text"))
     return (kept.withColumn("_valid", valid)
-            .withColumn("_record", F.when(F.col("_valid"), decoded_record(F.col("_text"))))
-            .select("part_file", "line_no", *[F.col(f"_record.{c}").alias(c) for c in RECORD_FIELDS],
+            .withColumn("_record", F.when(F.col("_valid"), F.from_json(F.col("_text"), RECORD, STRICT)))
+            .select("part_file", "line_no", *checked_fields(F.col("_text"), F.col("_record")),
                     (~F.col("_valid")).alias("corrupt")))
