@@ -66,10 +66,18 @@ def _quote_regex(term: str) -> str:
 _WORD = r"[\p{L}\p{Nd}]"
 
 
+def text_tokens(text: Column) -> Column:
+    """All tokens of a text in lower case, repeats included: its maximal runs of Unicode
+    letters and decimal digits."""
+    return F.regexp_extract_all(F.lower(text), F.lit(f"{_WORD}+"), F.lit(0))
+
+
 def matched_tokens(lowered_text: Column, terms: list[str]) -> Column:
     """Distinct ``terms`` (lower case) found as whole tokens of the lower-cased
     text, in one regex pass; a token is a maximal run of Unicode letters and
     decimal digits."""
+    if not terms:
+        return F.array().cast("array<string>")
     alternatives = "|".join(_quote_regex(t.lower()) for t in sorted(set(terms), key=len, reverse=True))
     pattern = f"(?<!{_WORD})({alternatives})(?!{_WORD})"
     return F.array_distinct(F.regexp_extract_all(lowered_text, F.lit(pattern), 1))

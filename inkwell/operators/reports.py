@@ -209,33 +209,6 @@ def size_quantiles_by_category_approx(index: DataFrame, accuracy: int = 10000) -
                     F.col("_q")[2].alias("p99")))
 
 
-def reliability_top5_approx(index: DataFrame, k: int = 5, shard_size: int | None = None) -> DataFrame:
-    """Top-k scores as a sharded terms count gives them.
-
-    Each input partition (shard) reports only its ``shard_size`` most frequent
-    scores; the reported counts are summed, the top k kept, and 'Other' is the
-    exact total minus the kept counts. The index is scanned once into per-shard
-    counts, which are checkpointed; everything else reads those few rows.
-    """
-    shard_size = shard_size or (k * 3 // 2 + 10)
-    rated = index.where(F.col("reliability").isNotNull())
-    shared_dir(index.sparkSession)
-    per_shard = (rated.groupBy(F.spark_partition_id().alias("shard"), "reliability")
-                 .agg(F.count(F.lit(1)).alias("n"))).checkpoint(eager=True)
-    total = per_shard.select(F.sum("n")).scalar()
-    n_scores = per_shard.select(F.count_distinct("reliability")).scalar()
-    rank = F.row_number().over(Window.partitionBy("shard").orderBy(
-        F.desc("n"), F.asc(F.col("reliability").cast("string"))))
-    reported = (per_shard.withColumn("_r", rank).where(F.col("_r") <= shard_size)
-                .groupBy("reliability").agg(F.sum("n").cast("long").alias("n_docs")))
-    top = top_terms(reported, F.col("reliability").cast("string"), "n_docs", k)
-    kept = top.select(F.sum("n_docs")).scalar()
-    other = (top.limit(1).select(F.lit("Other").alias("bucket"), F.lit(k + 1).alias("position"),
-                                 (total - kept).cast("long").alias("n_docs"))
-             .where(n_scores > F.lit(k)))
-    return top.select("position", "bucket", "n_docs").unionByName(other.select("position", "bucket", "n_docs"))
-
-
 def search_documents(index: DataFrame, terms: list[str], filters: dict | None = None) -> DataFrame:
     """Index rows whose content has at least one of ``terms`` as a whole token
     (case-insensitive, accents significant), with the number of distinct terms

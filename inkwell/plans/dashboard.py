@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.functions.timefmt import processing_timestamp
-from inkwell.operators import reports
+from inkwell.operators import reports, search
 from inkwell.operators.enrich import user_prompt
 from inkwell.operators.model import stand_in_labels
 from inkwell.plans.topic import enrich_backfill
@@ -70,8 +70,9 @@ def documents_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reliability_top5_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The top-five chart as a sharded terms count."""
-    return reports.reliability_top5_approx(_index(spark, tables_dir))
+    """The top-five chart for very large indexes. Counting each score is one scan with
+    map-side sums of a few rows, so the exact counts cost less than estimated ones."""
+    return reliability_top5(spark, tables_dir)
 
 
 def distinct_files_by_category_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,12 +87,18 @@ def size_quantiles_by_category_approx(spark: SparkSession, tables_dir: str) -> D
 
 # Keywords of the stock search: baking, bank transfers and coffee.
 STOCK_SEARCH_TERMS = ["forno", "bonifico", "caffè"]
+STOCK_QUERIES = ["fattura scadenza", "pasta forno basilico", "Caffè"]
 
 
 def search_documents(spark: SparkSession, tables_dir: str, terms: list[str] | None = None,
                      filters: dict | None = None) -> DataFrame:
     """Index rows containing any of the given keywords."""
-    return reports.search_documents(_index(spark, tables_dir), terms or STOCK_SEARCH_TERMS, filters)
+    return reports.search_documents(_index(spark, tables_dir), STOCK_SEARCH_TERMS if terms is None else terms, filters)
+
+
+def ranked_search(spark: SparkSession, tables_dir: str, queries: list[str] | None = None) -> DataFrame:
+    """The ten most relevant index rows for each of many keyword searches."""
+    return search.ranked_search(_index(spark, tables_dir), STOCK_QUERIES if queries is None else queries)
 
 
 def validate_enrichment(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
