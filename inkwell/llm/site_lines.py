@@ -22,13 +22,12 @@ def html_lines(html: Column) -> Column:
     return text
 
 
-def drop_site_lines(pages: DataFrame, site: Column, text: Column, max_share: float = 0.2,
-                    min_pages: int = 5) -> DataFrame:
+def drop_site_lines(pages: DataFrame, site: Column, text: Column, max_share: float = 0.2) -> DataFrame:
     """``pages`` with ``site``, ``text`` (the lines that are left), ``lines`` and ``dropped_lines``;
     input columns of these names are replaced.
 
-    A line is dropped from all pages of a site if at least ``min_pages`` of them and more
-    than ``max_share`` of them contain it. Lines are compared without outer blanks, blank
+    A line is dropped from all pages of a site if more than ``max_share`` of them contain
+    it, whatever the site's size; a line of a single page stays. Lines are compared without outer blanks, blank
     ones are left out. Pages without a site form one site; repeated rows are pages of
     their own. NULL texts have no lines.
     """
@@ -41,7 +40,7 @@ def drop_site_lines(pages: DataFrame, site: Column, text: Column, max_share: flo
     totals = split.groupBy("site").agg(F.count("*").alias("pages"))
     # A page holds few lines that a fixed share of its site holds too, so the list of a site
     # is short: its mean number of lines over max_share at most.
-    common = (counted.where(F.col("n") >= min_pages).join(totals, "site").where(F.col("n") > F.col("pages") * max_share)
+    common = (counted.where(F.col("n") > 1).join(totals, "site").where(F.col("n") > F.col("pages") * max_share)
               .groupBy("site").agg(F.collect_list("line").alias("common")))
     common = broadcast_if_small(stored(pages.sparkSession, common, "site-lines"))
     kept = F.filter("lines", lambda x: ~F.array_contains("common", F.xxhash64(x)))

@@ -87,6 +87,16 @@ def test_site_lines_go_by_share_of_their_site(spark):
         [("a", f"Page {i} & more", 2, 1) for i in range(10)] + [("b", "Menu\nown", 2, 0), ("", "", 0, 0), ("a", "", 0, 0)])
 
 
+def test_small_sites_lose_their_repeated_lines_too(spark):
+    rows = [("small", f"{first}\nown {i}") for i, first in enumerate(["Other", "Footer", "Footer", "Footer"])]
+    rows += [("pair", "Menu\none"), ("pair", "Menu\ntwo")]
+    rows += [("ten", f"{first}\ntext {i}") for i, first in enumerate(["Menu"] * 4 + ["Rare"] * 2 + [""] * 4)]
+    found = drop_site_lines(spark.createDataFrame(rows, "host string, page string"), F.col("host"), F.col("page")).collect()
+    left = Counter(line for r in found for line in r.text.split("\n"))
+    assert left == Counter({"Other": 1, "Rare": 2, "one": 1, "two": 1} | {f"own {i}": 1 for i in range(4)}
+                           | {f"text {i}": 1 for i in range(10)})
+
+
 def test_windows_cover_every_word():
     counts = np.array([0, 5, 32, 33, 200])
     rows, owner = window_rows(counts)
