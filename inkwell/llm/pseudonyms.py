@@ -26,6 +26,8 @@ PATTERNS = {
 }
 # Numbers start with a digit, a plus or a capital; looking for that first skips most of a text.
 NUMBERS = "(?=[0-9+A-Z])(?:" + "|".join(p for kind, p in PATTERNS.items() if kind != "email") + ")"
+# Every number that the patterns find holds this, and most texts do not.
+ANY_NUMBER = r"[0-9]\.?[0-9]|\+[0-9]"
 DIGITS = r"[^0-9]"
 
 
@@ -210,4 +212,4 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     emails = _replaced(text, PATTERNS["email"], lambda v: _email(v, key))
     numbers = _replaced(text, NUMBERS, lambda v: number_pseudonym(v, key))
     return (docs.withColumn(text_col, F.when(text.contains("@"), emails).otherwise(text))
-            .withColumn(text_col, F.when(text.rlike("[0-9]{2}"), numbers).otherwise(text)))
+            .withColumn(text_col, F.when(text.rlike(ANY_NUMBER), numbers).otherwise(text)))

@@ -141,3 +141,14 @@ def test_pseudonyms_never_meet(spark):
     rows = pseudonymize(cards, "key").collect()
     assert len({r.text for r in rows}) == len(rows)
     assert all((r.old != r.text) == luhn(r.old) for r in rows)
+
+
+def renewed(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in pseudonymize(docs, "key").orderBy("doc_id").collect()]
+
+
+def test_addresses_of_single_digits_are_replaced_in_every_text(spark):
+    # Addresses invented for the test.
+    alone, beside = renewed(spark, ["ping 8.8.8.8", "ping 8.8.8.8 in 2024"])
+    assert "8.8.8.8" not in alone and beside == f"{alone} in 2024"
