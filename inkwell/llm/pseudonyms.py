@@ -16,9 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+# Characters of an IBAN by country. They tell where it ends if capitals or digits follow.
+IBAN_LENGTHS = {15: "NO", 16: "BE", 18: "DK|FI|FO|GL|NL", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|XK", 21: "CH|HR|LI|LV",
+                22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+                25: "PT|ST", 26: "IS|TR", 27: "FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+                29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU", 31: "MT|SC", 32: "LC"}
+IBAN_COUNTRIES = "|".join(IBAN_LENGTHS.values())
+IBANS = "|".join(rf"(?:{countries})\d\d(?:[ \u00a0-]?[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_LENGTHS.items())
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "iban": rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}\d\d)(?:{IBANS}|(?!{IBAN_COUNTRIES})[A-Z]{{2}}\d\d(?: ?[A-Z0-9]{{4}}){{2,7}}"
+            r"(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "date": r"(?<!\d)(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?!\d)",
     "phone": r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\d)",
@@ -84,11 +92,11 @@ def permute_number(value: Column, left: Column, right: Column, key: str, kind: s
 
 
 def laid_out(digits: Column, template: Column) -> Column:
-    """``digits`` in the places that the template's digits have."""
+    """``digits`` in the places that the template's digits and capitals have."""
     start = F.struct(F.lit("").alias("out"), F.lit(1).alias("at"))
 
     def place(done: Column, char: Column) -> Column:
-        is_digit = char.between("0", "9")
+        is_digit = char.between("0", "9") | char.between("A", "Z")
         return F.struct(F.concat(done["out"], F.when(is_digit, F.substr(digits, done["at"], F.lit(1))).otherwise(char)).alias("out"),
                         (done["at"] + is_digit.cast("int")).alias("at"))
 
@@ -126,19 +134,34 @@ def _card(value: Column, key: str) -> Column:
     return _let(F.regexp_replace(value, DIGITS, ""), renewed)
 
 
+def _first_valid(value: Column, others: Column, valid: Callable[[Column], Column], renew: Callable[[Column], Column]) -> Column:
+    """``value`` with the first valid one of itself and ``others``, which start it, renewed."""
+    found = F.get(F.filter(F.concat(F.array(value), others), valid), F.lit(0))
+    return F.coalesce(_let(found, lambda v: F.concat(renew(v), F.substr(value, F.length(v) + 1))), value)
+
+
+def _without_last_group(value: Column) -> Column:
+    return F.regexp_replace(value, r"[^0-9A-Z][0-9A-Z]+$", "")
+
+
 def _iban(value: Column, key: str) -> Column:
-    country = F.substring(value, 1, 2)
+    def code(text: Column) -> Column:
+        return F.regexp_replace(text, "[^0-9A-Z]", "")
+
+    def renewed(text: Column) -> Column:
+        country = F.substring(text, 1, 2)
 
-    def checked(account: Column) -> Column:
-        check = F.lpad((98 - iban_remainder(F.concat(country, F.lit("00"), account))).cast("string"), 2, "0")
-        return F.concat(country, check, account)
+        def checked(account: Column) -> Column:
+            check = F.lpad((98 - iban_remainder(F.concat(country, F.lit("00"), account))).cast("string"), 2, "0")
+            return F.concat(country, check, account)
 
-    def renewed(code: Column) -> Column:
-        other = _let(permute_text(F.substr(code, F.lit(5)), key, "iban"), checked)
-        spaced = F.when(value.contains(" "), F.regexp_replace(other, "(.{4})(?=.)", "$1 ")).otherwise(other)
-        return F.when(iban_remainder(code) == 1, spaced).otherwise(value)
+        other = _let(permute_text(F.substr(code(text), F.lit(5)), key, "iban"), checked)
+        return _let(other, lambda c: laid_out(c, text))
 
-    return _let(F.replace(value, F.lit(" ")), renewed)
+    # Where the length is not known, the last group may be a word that follows.
+    others = F.when(value.rlike(f"^(?:{IBAN_COUNTRIES})"), F.array().cast("array<string>")).otherwise(
+        F.array(_without_last_group(value)))
+    return _first_valid(value, others, lambda v: _let(code(v), iban_remainder) == 1, renewed)
 
 
 def _address(value: Column, key: str) -> Column:
@@ -190,7 +213,7 @@ def number_pseudonym(value: Column, key: str) -> Column:
     def whole(kind: str) -> Column:
         return value.rlike(f"^(?:{PATTERNS[kind]})$")
 
-    return (F.when(value.startswith("+"), _phone(value, key)).when(whole("iban"), _iban(value, key))
+    return (F.when(value.startswith("+"), _phone(value, key)).when(value.rlike("^[A-Z]"), _iban(value, key))
             .when(whole("address"), _address(value, key)).when(whole("date"), _date(value, key))
             .otherwise(_card(value, key)))
 

@@ -152,3 +152,17 @@ def test_addresses_of_single_digits_are_replaced_in_every_text(spark):
     # Addresses invented for the test.
     alone, beside = renewed(spark, ["ping 8.8.8.8", "ping 8.8.8.8 in 2024"])
     assert "8.8.8.8" not in alone and beside == f"{alone} in 2024"
+
+
+def test_ibans_end_where_their_country_says(spark):
+    # Example accounts; the one of the unlisted country ZZ is made up.
+    account, unlisted = "ES9121000418450200051332", f"ZZ{98 - int('1234567890123456' + '353500') % 97:02d} 1234 5678 9012 3456"
+    spaced = "ES91 2100 0418 4502 0005 1332"
+    new = renewed(spark, [account, f"{account} EUR", f"{spaced} BIC", f"{spaced} 2024-02-29", f"{unlisted} EUR", unlisted,
+                          "FR14 20041 01005 0500013M026 06", "ES91 2100 0418 4502 0005 1333 EUR"])
+    assert new[0] != account and new[1] == f"{new[0]} EUR"
+    assert new[2].endswith(" BIC") and new[2][:-4].replace(" ", "") == new[0] and re.fullmatch(r"(\S{4} ){6}BIC", new[2])
+    assert new[3].startswith(new[2][:-4]) and not new[3].endswith("2024-02-29")
+    assert new[4] == f"{new[5]} EUR" and new[5] != unlisted
+    assert re.fullmatch(r"FR\d\d \d{5} \d{5} \d{7}[A-Z]\d{3} \d\d", new[6]) and "20041" not in new[6]
+    assert new[7] == "ES91 2100 0418 4502 0005 1333 EUR"
