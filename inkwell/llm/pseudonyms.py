@@ -23,14 +23,21 @@ IBAN_LENGTHS = {15: "NO", 16: "BE", 18: "DK|FI|FO|GL|NL", 19: "MK|SI", 20: "AT|B
                 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU", 31: "MT|SC", 32: "LC"}
 IBAN_COUNTRIES = "|".join(IBAN_LENGTHS.values())
 IBANS = "|".join(rf"(?:{countries})\d\d(?:[ \u00a0-]?[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_LENGTHS.items())
+# What may stand between two digits of a phone number, and the zero that is dialled inside the country only.
+GAP = r"\)?[ .\u00a0/-]?\(?"
+TRUNK = r"(?:[ .\u00a0]?\(0\))?"
+CALLING_CODE = rf"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{{3}}){TRUNK}"
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "iban": rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}\d\d)(?:{IBANS}|(?!{IBAN_COUNTRIES})[A-Z]{{2}}\d\d(?: ?[A-Z0-9]{{4}}){{2,7}}"
             r"(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
-    "date": r"(?<!\d)(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?!\d)",
-    "phone": r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\d)",
-    "card": r"(?<!\d)(?:\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}|\d{13,19})(?!\d)",
+    "date": r"(?<!\d)(?:\d{4}(?<y>[-/.])\d{1,2}\k<y>\d{1,2}|\d{1,2}(?<d>[-/.])\d{1,2}\k<d>\d{4})(?!\d)",
+    # Numbers of countries with one length end there; others do not run into a date or address.
+    "phone": rf"(?<![\d+])\+(?:(?:1(?:{GAP}\d){{10}}|3[34]{TRUNK}(?:{GAP}\d){{9}})(?!\d)|\d(?:{GAP}\d){{6,14}}(?!\d|[-./]\d))",
+    # In groups of 4-4-4-4 and 4-4-4-4-3, 4-4-5, 4-5-6, 4-6-4, 4-6-5, 4-7-4, 6-13, or in one piece.
+    "card": r"(?<!\d)(?:\d{13,19}|\d{6}[ \u00a0-]\d{13}|\d{4}(?<c>[ .\u00a0-])(?:\d{4}\k<c>\d{4}\k<c>"
+            r"(?:\d{4}\k<c>\d{1,3}(?!\d|[-./:]\d)|\d{1,7})|\d{4}\k<c>\d{5}|\d{5}\k<c>\d{6}|\d{6}\k<c>\d{4,5}|\d{7}\k<c>\d{4}))(?!\d)",
 }
 # Numbers start with a digit, a plus or a capital; looking for that first skips most of a text.
 NUMBERS = "(?=[0-9+A-Z])(?:" + "|".join(p for kind, p in PATTERNS.items() if kind != "email") + ")"
@@ -123,17 +130,6 @@ def iban_remainder(code: Column) -> Column:
     return F.aggregate(_characters(moved), F.lit(0), add)
 
 
-def _card(value: Column, key: str) -> Column:
-    def checked(body: Column) -> Column:
-        return F.concat(body, ((10 - _let(F.concat(body, F.lit("0")), luhn_sum) % 10) % 10).cast("string"))
-
-    def renewed(digits: Column) -> Column:
-        body = permute_text(F.substr(digits, F.lit(1), F.length(digits) - 1), key, "card")
-        return F.when(luhn_sum(digits) % 10 == 0, _let(_let(body, checked), lambda d: laid_out(d, value))).otherwise(value)
-
-    return _let(F.regexp_replace(value, DIGITS, ""), renewed)
-
-
 def _first_valid(value: Column, others: Column, valid: Callable[[Column], Column], renew: Callable[[Column], Column]) -> Column:
     """``value`` with the first valid one of itself and ``others``, which start it, renewed."""
     found = F.get(F.filter(F.concat(F.array(value), others), valid), F.lit(0))
@@ -144,6 +140,22 @@ def _without_last_group(value: Column) -> Column:
     return F.regexp_replace(value, r"[^0-9A-Z][0-9A-Z]+$", "")
 
 
+def _card(value: Column, key: str) -> Column:
+    def digits(text: Column) -> Column:
+        return F.regexp_replace(text, DIGITS, "")
+
+    def checked(body: Column) -> Column:
+        return F.concat(body, ((10 - _let(F.concat(body, F.lit("0")), luhn_sum) % 10) % 10).cast("string"))
+
+    def renewed(text: Column) -> Column:
+        body = _let(digits(text), lambda d: permute_text(F.substr(d, F.lit(1), F.length(d) - 1), key, "card"))
+        return _let(_let(body, checked), lambda d: laid_out(d, text))
+
+    # A short last group may be another number, such as a security code.
+    return _first_valid(value, F.array(_without_last_group(value)),
+                        lambda v: _let(digits(v), lambda d: (F.length(d) >= 13) & (luhn_sum(d) % 10 == 0)), renewed)
+
+
 def _iban(value: Column, key: str) -> Column:
     def code(text: Column) -> Column:
         return F.regexp_replace(text, "[^0-9A-Z]", "")
@@ -177,12 +189,10 @@ def _address(value: Column, key: str) -> Column:
 
 def _date(value: Column, key: str) -> Column:
     """Another day of the same century. Day-first is tried before month-first."""
-    layouts = {r"^\d{4}": ["yyyy-MM-dd"], r"^..\.": ["dd.MM.yyyy"], r"^../": ["dd/MM/yyyy", "MM/dd/yyyy"]}
-    result = value
-    for start, forms in layouts.items():
-        renewed = value
-        for form in reversed(forms):
-            day = F.try_to_timestamp(value, F.lit(form)).cast("date")
+    def renewed(text: Column) -> Column:
+        result = text
+        for form in ("MM-dd-yyyy", "dd-MM-yyyy", "yyyy-MM-dd"):
+            day = F.try_to_timestamp(text, F.lit(form)).cast("date")
             century = F.floor((F.year(day) - 1) / 100)
             first = F.make_date((century * 100 + 1).cast("int"), F.lit(1), F.lit(1))
             # Centuries have 36525 = 75 * 487 days, or 36524 = 92 * 397 if they end without a leap year.
@@ -190,14 +200,21 @@ def _date(value: Column, key: str) -> Column:
             number = permute_number(F.datediff(day, first), F.when(leap, 75).otherwise(92),
                                     F.when(leap, 487).otherwise(397), key, "date")
             # Only dates that read back as themselves are real ones.
-            real = day.isNotNull() & (F.date_format(day, form) == value) & (F.year(day) > 0)
-            renewed = F.when(real, F.date_format(F.date_add(first, number.cast("int")), form)).otherwise(renewed)
-        result = F.when(value.rlike(start), renewed).otherwise(result)
-    return result
+            real = day.isNotNull() & (F.date_format(day, form) == text) & (F.year(day) > 0)
+            result = F.when(real, F.date_format(F.date_add(first, number.cast("int")), form)).otherwise(result)
+        return result
+
+    def written(text: Column) -> Column:
+        """``text`` with the marks of ``value``, and without leading zeros if that lacks one."""
+        short = F.when(F.length(value) < 10, F.regexp_replace(text, r"(?<!\d)0(?=\d(?!\d))", "")).otherwise(text)
+        return F.replace(short, F.lit("-"), F.regexp_extract(value, "[-/.]", 0))
+
+    full = F.regexp_replace(F.translate(value, "/.", "--"), r"(?<!\d)(?=\d(?!\d))", "0")
+    return _let(full, lambda f: _let(renewed(f), lambda r: F.when(r == f, value).otherwise(written(r))))
 
 
 def _phone(value: Column, key: str) -> Column:
-    code = F.regexp_extract(value, r"^\+\d{1,3}", 0)
+    code = F.regexp_extract(value, CALLING_CODE, 0)
     rest = F.substr(value, F.length(code) + 1)
     digits = permute_text(F.regexp_replace(rest, DIGITS, ""), key, "phone")
     return F.concat(code, _let(digits, lambda d: laid_out(d, rest)))

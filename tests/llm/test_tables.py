@@ -166,3 +166,22 @@ def test_ibans_end_where_their_country_says(spark):
     assert new[4] == f"{new[5]} EUR" and new[5] != unlisted
     assert re.fullmatch(r"FR\d\d \d{5} \d{5} \d{7}[A-Z]\d{3} \d\d", new[6]) and "20041" not in new[6]
     assert new[7] == "ES91 2100 0418 4502 0005 1333 EUR"
+
+
+def test_values_are_found_in_every_usual_layout(spark):
+    # Numbers and dates invented for the test, each line one value in several layouts.
+    same = [["3/7/2024", "03/07/2024", "2024-07-03", "3.7.2024", "3-7-2024", "2024/7/3"],
+            ["3782 822463 10005", "378282246310005", "3782-822463-10005"],
+            ["4111 1111 1111 1111", "4111.1111.1111.1111", "4111\u00a01111\u00a01111\u00a01111"],
+            ["+33 1 23 45 67 89", "+33123456789", "+33 (0)1 23 45 67 89", "+33.1.23.45.67.89"],
+            ["+1 (743) 555-3824", "+17435553824", "+1 743 555 3824"]]
+    flat = [v for values in same for v in values]
+    new = dict(zip(flat, renewed(spark, flat)))
+    for values in same:
+        assert all(new[v] != v and re.sub(r"\d", "", new[v]) == re.sub(r"\d", "", v) for v in values), new
+        parts = [sorted(int(p) for p in re.findall(r"\d+", new[v])) if values is same[0] else re.sub(r"\D", "", new[v].replace("(0)", ""))
+                 for v in values]
+        assert all(p == parts[0] for p in parts), new
+    card, phone, date = "4111 1111 1111 1111", "+33 1 23 45 67 89", "2024-07-03"
+    rows = renewed(spark, [f"{card} 123", f"{card} {date}", f"{phone} {date}", "31/2/2024 and 3782 822463 10006"])
+    assert rows == [f"{new[card]} 123", f"{new[card]} {new[date]}", f"{new[phone]} {new[date]}", "31/2/2024 and 3782 822463 10006"]
