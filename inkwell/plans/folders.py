@@ -40,8 +40,8 @@ def ingest_folders(inboxes: DataFrame, out_dir: str, backend_factory: Callable[[
                    move_files: bool = True, num_partitions: int | None = None) -> DataFrame:
     """One record per file now in the inboxes' folders; returns the stored records.
 
-    Files that an earlier pass recorded and could not move, because it was stopped,
-    are moved now and not recorded again. Without a backend, PDFs and images raise.
+    Files that an earlier pass recorded and did not move, because it was stopped or
+    could not, are moved now if possible and not recorded again. Without a backend, PDFs and images raise.
     """
     spark = inboxes.sparkSession
     roots = [r.root for r in inbox.unique_roots(inboxes).select("root").collect()]
@@ -49,8 +49,8 @@ def ingest_folders(inboxes: DataFrame, out_dir: str, backend_factory: Callable[[
     left = None
     passes = [path for _, path in versions(spark, f"{out_dir}/records")]
     if passes:
-        # Where files are moved, only the last pass can have left some behind.
-        done = spark.read.parquet(*(passes[-1:] if move_files else passes)).select(*FILE_KEY, "file_name")
+        # Any pass can have left files behind: some can never be moved.
+        done = spark.read.parquet(*passes).select(*FILE_KEY, "file_name").dropDuplicates(FILE_KEY)
         if move_files:
             left = write_table(done.join(files, FILE_KEY, "left_semi"), f"{out_dir}/left_behind")
         files = files.join(done, FILE_KEY, "left_anti")

@@ -93,6 +93,16 @@ def test_files_left_by_a_stopped_pass_are_moved_and_not_recorded_again(spark, sc
     assert os.listdir(root) == [] and os.listdir(archive) == ["a.txt"]
 
 
+def test_a_file_that_cannot_be_moved_is_recorded_once(spark, scratch):
+    root, out = f"{scratch}/inbox", f"{scratch}/out"
+    os.makedirs(root)
+    drop(f"{root}/a.txt", b"text")
+    drop(f"{scratch}/archive", b"a file where the archive folder should be")
+    watch_folders(inboxes_for(spark, root, f"{scratch}/archive"), out, pause_seconds=0, passes=4)
+    assert os.listdir(root) == ["a.txt"]
+    assert spark.read.parquet(*[path for _, path in versions(spark, f"{out}/records")]).count() == 1
+
+
 def test_many_inboxes_and_a_shared_root(spark, scratch):
     os.makedirs(f"{scratch}/real")
     drop(f"{scratch}/real/a.txt", b"text")
