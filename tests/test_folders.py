@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from inkwell.operators.inbox import scan_files
+from inkwell.plans import folders
 from inkwell.plans.folders import ingest_folders, watch_folders
+from inkwell.sinks.tables import write_jsonl
 from inkwell.sinks.versions import versions
 from tests.test_jobs import FakeBackend
 
@@ -103,6 +105,25 @@ def test_a_file_that_cannot_be_moved_is_recorded_once(spark, scratch):
     assert spark.read.parquet(*[path for _, path in versions(spark, f"{out}/records")]).count() == 1
 
 
+@pytest.mark.parametrize("lines_stored", [False, True])
+def test_json_lines_of_a_stopped_pass_are_written_once(spark, scratch, monkeypatch, lines_stored):
+    def stop(records, path):
+        if lines_stored:
+            write_jsonl(records, path)
+        raise InterruptedError("made up for the test")
+
+    root, out = f"{scratch}/inbox", f"{scratch}/out"
+    os.makedirs(root)
+    drop(f"{root}/a.txt", b"text")
+    inboxes = inboxes_for(spark, root, f"{scratch}/archive")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(folders, "write_jsonl", stop)
+        ingest_folders(inboxes, out)
+    drop(f"{root}/b.txt", b"more")
+    ingest_folders(inboxes, out)
+    assert sorted(r.file_name for r in spark.read.json(f"{out}/jsonl").collect()) == ["a.txt", "b.txt"]
+
+
 def test_many_inboxes_and_a_shared_root(spark, scratch):
     os.makedirs(f"{scratch}/real")
     drop(f"{scratch}/real/a.txt", b"text")
