@@ -1,5 +1,6 @@
 """The operators applied to whole tables. Each job takes a session and a folder of
-Parquet tables (``documents``, ``pages``, ``benchmark``, ``labels``, ``conversations``)."""
+Parquet tables (``documents``, ``pages``, ``benchmark``, ``labels``, ``conversations``,
+``embeddings``)."""
 
 from __future__ import annotations
 
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 from inkwell.llm.chat_repair import repair_conversations
 from inkwell.llm.common import stored
 from inkwell.llm.decontamination import find_hits
+from inkwell.llm.divergence import source_divergence
 from inkwell.llm.line_quality import clean_lines
 from inkwell.llm.mixing import sampling_plan
+from inkwell.llm.neighbours import nearest_neighbours
 from inkwell.llm.pseudonyms import pseudonymize
 from inkwell.llm.sharding import assign_shards, document_bytes
 from inkwell.llm.simhash import near_duplicates
@@ -108,3 +111,14 @@ def site_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Stripping the markup costs far more than the rest, so it is done once.
     plain = stored(spark, pages.select("page_id", "url", html_lines(F.col("html")).alias("text")), "page-text")
     return drop_site_lines(plain, url_host(F.col("url")), F.col("text"))
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source of a language: its distance to the others and the terms it overuses."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, searched among all."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
