@@ -9,8 +9,9 @@ of its worst window. So a few words in a long text count as much as in a short o
 
 from __future__ import annotations
 
+import pickle
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -275,14 +276,25 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, usable: Column, per_clas
     return docs.join(F.broadcast(picked), id_col).dropDuplicates([id_col]).select(F.col(text_col).alias("text"), "label")
 
 
+def _train_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts, labels = [], []
+    for batch in batches:
+        texts += batch["text"].to_pylist()
+        labels += batch["label"].to_pylist()
+    yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(train(texts, labels))]})
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = None, per_class: int = 2500,
                  **columns: str) -> ToxicityModel:
-    """Train on a bounded sample: ``per_class`` texts of each class at most.
+    """Train on a bounded sample: ``per_class`` texts of each class at most. They go to one
+    task; the driver gets the finished model alone.
 
     Without labelled documents the model scores every text 0.5."""
+    ship_package(docs.sparkSession)
     usable = F.lit(True) if usable is None else usable
-    rows = labelled_sample(docs, labels, usable, per_class, **columns).orderBy(F.xxhash64("text"), "text").collect()
-    return train([r.text for r in rows], [r.label for r in rows])
+    sample = labelled_sample(docs, labels, usable, per_class, **columns).repartition(1)
+    found = sample.sortWithinPartitions(F.xxhash64("text"), "text").mapInArrow(_train_in_task, "model binary").first()
+    return pickle.loads(found["model"]) if found else train([], [])
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel) -> Callable[[Column], Column]:
