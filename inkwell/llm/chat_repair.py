@@ -167,11 +167,11 @@ def _part_states(ordered: DataFrame, partitioned: tuple[str, ...]) -> DataFrame:
 
 def repair_conversations(turns: DataFrame, conversation_col: str = "conv_id", turn_col: str = "turn",
                          role_col: str = "role", text_col: str = "text", part_turns: int = 512) -> DataFrame:
-    """One row per part of a conversation, in order of ``part``: ``conversation``, ``part``,
-    ``text`` (rendered), ``turns``, ``merged``, ``relabelled``, ``inserted``.
+    """One row per conversation: ``conversation``, ``text`` (rendered), ``turns``, ``merged``,
+    ``relabelled``, ``inserted``.
 
-    A part spans ``part_turns`` turn numbers, so most conversations have one. Turns of
-    one number are ordered by a hash; a row that is repeated exactly counts once. A NULL
+    Long conversations are repaired in parts of ``part_turns`` turn numbers, which are then
+    joined. Turns of one number are ordered by a hash; a row that is repeated exactly counts once. A NULL
     turn number counts as 0. Unknown and NULL roles take the role that fits best.
     A row without a conversation id is a conversation of its own. NULL texts are empty.
     """
@@ -190,16 +190,16 @@ def repair_conversations(turns: DataFrame, conversation_col: str = "conv_id", tu
     located = (ordered.join(states, ["conversation", "part"], "left")
                .select(*keys, "at", "tie", "role", "text", "entry", "leave"))
     kind = to_arrow_type(ordered.schema["conversation"].dataType)
-    names = ["conversation", "part", "text", "turns", "merged", "relabelled", "inserted"]
-    kinds = [kind, pa.int64(), pa.string(), *[pa.int64()] * 4]
+    names = [*keys, "text", "turns", "merged", "relabelled", "inserted"]
+    kinds = [kind, pa.int64(), pa.int64(), pa.string(), *[pa.int64()] * 4]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: list[tuple] = []
-        for (conversation, _, part), rows in _sorted_groups(batches):
+        for (conversation, lone, part), rows in _sorted_groups(batches):
             roles, entry, leave = [r[5] for r in rows], rows[0][7] or 0, rows[0][8]
             repaired = repair(roles, entry, leave)
             extra = closing(repaired[-1][0]) if leave is None else ()
-            done.append((conversation, part, render([r[6] for r in rows], repaired, entry, leave is None), len(rows),
+            done.append((conversation, lone, part, render([r[6] for r in rows], repaired, entry, leave is None), len(rows),
                          sum(step.merged for _, step in repaired),
                          sum(new != old for (new, _), old in zip(repaired, roles)),
                          sum(len(step.inserted) for _, step in repaired) + len(extra)))
@@ -209,7 +209,10 @@ def repair_conversations(turns: DataFrame, conversation_col: str = "conv_id", tu
         if done:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*done), kinds)], names)
 
-    schema = ordered.select("conversation", "part", "text").schema
-    for name in names[3:]:
+    schema = ordered.select(*keys, "text").schema
+    for name in names[4:]:
         schema = schema.add(name, "long")
-    return located.repartition(*keys).sortWithinPartitions(*keys, "at", "tie").mapInArrow(write, schema)
+    parts = located.repartition(*keys).sortWithinPartitions(*keys, "at", "tie").mapInArrow(write, schema)
+    in_order = F.array_sort(F.collect_list(F.struct("part", "text")))
+    return parts.groupBy("conversation", "lone").agg(
+        F.array_join(F.transform(in_order, lambda p: p["text"]), "").alias("text"), *[F.sum(n).alias(n) for n in names[4:]]).drop("lone")

@@ -53,7 +53,7 @@ def _with_targets(cells: DataFrame, budget: float, shares: dict[str, dict[str, f
     return cells
 
 
-def calibrate(cells: DataFrame, max_sweeps: int = 25, tolerance: float = 0.002) -> DataFrame:
+def calibrate(cells: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """Rake ``weight`` of the cells to their ``to_`` columns, one marginal after the other.
 
     No cell gets more weight than it has tokens, since documents are not repeated; the
@@ -61,7 +61,7 @@ def calibrate(cells: DataFrame, max_sweeps: int = 25, tolerance: float = 0.002)
     move by less than ``tolerance`` of their sum.
     """
     spark = cells.sparkSession
-    for _ in range(max_sweeps):
+    while True:
         swept = cells.withColumn("before", F.col("weight"))
         for name in MARGINALS:
             sums = swept.groupBy(name).agg(F.sum("weight").alias("sum"))
@@ -71,8 +71,7 @@ def calibrate(cells: DataFrame, max_sweeps: int = 25, tolerance: float = 0.002)
         moved, total = swept.agg(F.sum(F.abs(F.col("weight") - F.col("before"))), F.sum("weight")).first()
         cells = swept.drop("before")
         if not total or moved <= tolerance * total:
-            break
-    return cells
+            return cells
 
 
 def sampling_plan(docs: DataFrame, text_col: str = "text", source_col: str = "source", lang_col: str = "lang",

@@ -28,7 +28,7 @@ GAP = r"\)?[ .\u00a0/-]?\(?"
 TRUNK = r"(?:[ .\u00a0]?\(0\))?"
 CALLING_CODE = rf"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{{3}}){TRUNK}"
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "iban": rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}\d\d)(?:{IBANS}|(?!{IBAN_COUNTRIES})[A-Z]{{2}}\d\d(?: ?[A-Z0-9]{{4}}){{2,7}}"
             r"(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
@@ -51,8 +51,8 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def _digest(key: str, *parts: Column) -> Column:
-    return F.sha2(F.concat_ws("|", F.lit(key), *parts), 256)
+def _digest(key: Column, *parts: Column) -> Column:
+    return F.sha2(F.concat_ws("|", key, *parts), 256)
 
 
 def _characters(text: Column) -> Column:
@@ -71,7 +71,7 @@ def _shifted(half: Column, digest: Column) -> Column:
     return F.array_join(F.transform(_characters(half), move), "")
 
 
-def permute_text(text: Column, key: str, kind: str) -> Column:
+def permute_text(text: Column, key: Column, kind: str) -> Column:
     """A permutation of the strings that have the same classes of characters."""
     middle = F.length(text).cast("int") / 2
     middle = F.floor(middle).cast("int")
@@ -84,7 +84,7 @@ def permute_text(text: Column, key: str, kind: str) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), halves, turn, lambda p: F.concat(p["a"], p["b"]))
 
 
-def permute_number(value: Column, left: Column, right: Column, key: str, kind: str) -> Column:
+def permute_number(value: Column, left: Column, right: Column, key: Column, kind: str) -> Column:
     """A permutation of the numbers below ``left * right``."""
     halves = F.struct(F.floor(value / right).cast("long").alias("a"), (value % right).cast("long").alias("b"),
                       left.cast("long").alias("m"), right.cast("long").alias("n"))
@@ -140,7 +140,7 @@ def _without_last_group(value: Column) -> Column:
     return F.regexp_replace(value, r"[^0-9A-Z][0-9A-Z]+$", "")
 
 
-def _card(value: Column, key: str) -> Column:
+def _card(value: Column, key: Column) -> Column:
     def digits(text: Column) -> Column:
         return F.regexp_replace(text, DIGITS, "")
 
@@ -156,7 +156,7 @@ def _card(value: Column, key: str) -> Column:
                         lambda v: _let(digits(v), lambda d: (F.length(d) >= 13) & (luhn_sum(d) % 10 == 0)), renewed)
 
 
-def _iban(value: Column, key: str) -> Column:
+def _iban(value: Column, key: Column) -> Column:
     def code(text: Column) -> Column:
         return F.regexp_replace(text, "[^0-9A-Z]", "")
 
@@ -176,7 +176,7 @@ def _iban(value: Column, key: str) -> Column:
     return _first_valid(value, others, lambda v: _let(code(v), iban_remainder) == 1, renewed)
 
 
-def _address(value: Column, key: str) -> Column:
+def _address(value: Column, key: Column) -> Column:
     octets = F.transform(F.split(value, "\\."), lambda o: o.cast("long"))
     number = F.aggregate(octets, F.lit(0).cast("long"), lambda t, o: t * 256 + o)
     renewed = permute_number(number, F.lit(65536), F.lit(65536), key, "address")
@@ -187,7 +187,7 @@ def _address(value: Column, key: str) -> Column:
     return F.when(F.array_max(octets) < 256, _let(renewed, dotted)).otherwise(value)
 
 
-def _date(value: Column, key: str) -> Column:
+def _date(value: Column, key: Column) -> Column:
     """Another day of the same century. Day-first is tried before month-first."""
     def renewed(text: Column) -> Column:
         result = text
@@ -213,19 +213,19 @@ def _date(value: Column, key: str) -> Column:
     return _let(full, lambda f: _let(renewed(f), lambda r: F.when(r == f, value).otherwise(written(r))))
 
 
-def _phone(value: Column, key: str) -> Column:
+def _phone(value: Column, key: Column) -> Column:
     code = F.regexp_extract(value, CALLING_CODE, 0)
     rest = F.substr(value, F.length(code) + 1)
     digits = permute_text(F.regexp_replace(rest, DIGITS, ""), key, "phone")
     return F.concat(code, _let(digits, lambda d: laid_out(d, rest)))
 
 
-def _email(value: Column, key: str) -> Column:
+def _email(value: Column, key: Column) -> Column:
     return F.concat(permute_text(F.substring_index(value, "@", 1), key, "email"), F.lit("@"),
                     F.substring_index(value, "@", -1))
 
 
-def number_pseudonym(value: Column, key: str) -> Column:
+def number_pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one number or date; what fails its check is returned as it is."""
     def whole(kind: str) -> Column:
         return value.rlike(f"^(?:{PATTERNS[kind]})$")
@@ -246,10 +246,13 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     """``docs`` with every personal value in ``text_col`` replaced by its pseudonym.
 
     Texts without such values, NULL and empty ones are returned as they are, and so are
-    numbers that fail their check. Whoever holds ``key`` can undo the pseudonyms.
+    numbers that fail their check. Whoever holds ``key`` can undo the pseudonyms, so it
+    comes from a subquery and never stands in a query plan or event log.
     """
+    secret = docs.sparkSession.createDataFrame([(key,)], "key string")
+    docs, names, key = docs.withColumn("_key", secret.scalar()), docs.columns, F.col("_key")
     text = F.col(text_col)
     emails = _replaced(text, PATTERNS["email"], lambda v: _email(v, key))
     numbers = _replaced(text, NUMBERS, lambda v: number_pseudonym(v, key))
     return (docs.withColumn(text_col, F.when(text.contains("@"), emails).otherwise(text))
-            .withColumn(text_col, F.when(text.rlike(ANY_NUMBER), numbers).otherwise(text)))
+            .withColumn(text_col, F.when(text.rlike(ANY_NUMBER), numbers).otherwise(text)).select(*names))

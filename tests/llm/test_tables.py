@@ -36,12 +36,10 @@ def test_conversations_in_parts_equal_whole_ones(spark):
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").withColumn("part", F.lit("x"))
 
     def rendered(part_turns):
-        parts = repair_conversations(turns, part_turns=part_turns).orderBy("part").collect()
-        texts = {}
-        for r in parts:
-            key = r.conversation or r.text
-            texts[key] = texts.get(key, "") + r.text
-        return texts, sum(r.merged + 2 * r.inserted + 3 * r.relabelled for r in parts)
+        found = repair_conversations(turns, part_turns=part_turns).collect()
+        texts = {r.conversation or r.text: r.text for r in found}
+        assert len(texts) == len(found)
+        return texts, sum(r.merged + 2 * r.inserted + 3 * r.relabelled for r in found)
 
     whole, cost = rendered(512)
     in_parts, cost_in_parts = rendered(7)
@@ -143,6 +141,16 @@ def test_pseudonyms_never_meet(spark):
     assert all((r.old != r.text) == luhn(r.old) for r in rows)
 
 
+def test_very_long_addresses_and_the_hidden_key(spark):
+    text = "x1@" + "a." * 20_000 + "com and 8.8.8.8"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    new = pseudonymize(docs, "top-secret")
+    assert new.columns == docs.columns
+    row = new.first()
+    assert row.text != text and row.text.count(".") == text.count(".") and "8.8.8.8" not in row.text
+    assert "top-secret" not in new._jdf.queryExecution().toString()
+
+
 def renewed(spark, texts):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     return [r.text for r in pseudonymize(docs, "key").orderBy("doc_id").collect()]
