@@ -12,11 +12,13 @@ BLOCK_TAGS = ("address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form
 
 
 def html_lines(html: Column) -> Column:
-    """The visible text of a page, one line per block element."""
-    text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->", " ")
+    """The visible text of a page, one line per block element. As in a browser, a comment,
+    script or tag that is never closed takes the rest of the page, so each character is
+    read once."""
+    text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?(?:</\1\s*+>|\z)|<!--.*?(?:-->|\z)", " ")
     text = F.regexp_replace(text, r"[\s\u00a0]+", " ")
-    text = F.regexp_replace(text, rf"(?i)</?(?:{BLOCK_TAGS})\b[^>]*>", "\n")
-    text = F.regexp_replace(text, r"<[a-zA-Z/!][^>]*>", "")
+    text = F.regexp_replace(text, rf"(?i)</?(?:{BLOCK_TAGS})\b[^>]*+(?:>|\z)", "\n")
+    text = F.regexp_replace(text, r"<[a-zA-Z/!][^>]*+(?:>|\z)", "")
     for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&nbsp;", " "), ("&amp;", "&")):
         text = F.replace(text, F.lit(entity), F.lit(char))
     return text

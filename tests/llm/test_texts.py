@@ -132,3 +132,9 @@ def test_toxicity_without_labels(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     model = fit_toxicity(docs, labels)
     assert isinstance(model, ToxicityModel) and 0 <= model.score(["a text"])[0] <= 1
+
+
+def test_markup_that_is_never_closed_is_read_once(spark):
+    pages = ["a<!-- b" * 100_000, "a<script>" * 100_000, "a<i " * 100_000, "a<p " * 100_000, "<p>x</p><!-- no --> y<script>z</script>"]
+    rows = spark.createDataFrame(list(enumerate(pages)), "page_id int, html string").select("page_id", html_lines(F.col("html")).alias("t"))
+    assert [r.t.strip() for r in rows.orderBy("page_id").collect()] == ["a", "a", "a", "a", "x\n y"]
