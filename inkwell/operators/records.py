@@ -22,9 +22,9 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def build_records(files: DataFrame, pages: DataFrame | None = None,
-                  summary: DataFrame | None = None) -> DataFrame:
-    """The six-field record of each file, with path, modificationTime and
-    extract_failed. ``files`` are scanned files with their inbox's time_zone."""
+                  summary: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The six-field record of each file, with path, modificationTime, extract_failed and
+    the columns to ``keep``. ``files`` are scanned files with their inbox's time_zone."""
     extracted = extract_content(files, pages, summary)
     return extracted.select(
         *FILE_KEY,
@@ -35,6 +35,7 @@ def build_records(files: DataFrame, pages: DataFrame | None = None,
         F.col("text").alias("content"),
         ctime_text(F.col("modificationTime"), F.col("time_zone")).alias("last_edit"),
         F.col("extract_failed"),
+        *keep,
     )
 
 

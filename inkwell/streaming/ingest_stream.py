@@ -18,7 +18,7 @@ from inkwell.functions.text import strip_ws
 from inkwell.operators import inbox, records
 from inkwell.operators.records import is_json_object
 from inkwell.schemas import DEFAULT_TOPIC, RECORD_FIELDS
-from inkwell.sinks.files import archive_plan
+from inkwell.sinks.files import archive_plan, publish_batch
 from inkwell.sinks.versions import consume_if_stored, write_batch_once
 
 FILE_KEY = inbox.FILE_KEY
@@ -93,7 +93,6 @@ def start_log_shipper(lines: DataFrame, out_dir: str, checkpoint_dir: str, echo_
     counting lines that fail to parse. The checkpoint keeps the read position."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         text = strip_ws(F.col("line"))
         checked = batch.withColumn("_blank", text == "").withColumn("_valid", is_json_object(text)).cache()
         write_batch_once(checked.agg(F.count(F.lit(1)).alias("n_lines"),
@@ -101,9 +100,7 @@ def start_log_shipper(lines: DataFrame, out_dir: str, checkpoint_dir: str, echo_
                                      F.sum(F.col("_blank").cast("long")).alias("n_blank")),
                          f"{out_dir}/metrics", batch_id)
         frames = log_frames(checked.drop("_valid", "_blank"))
-        stored = spark.read.parquet(write_batch_once(frames, f"{out_dir}/topic", batch_id))
-        if kafka_options:
-            stored.select("topic", "value").write.format("kafka").options(**kafka_options).save()
+        stored = publish_batch(frames, out_dir, batch_id, kafka_options)
         # Every record is echoed to a table; the console shows the first ones.
         write_batch_once(stored.select("topic", "value"), f"{out_dir}/echo", batch_id, fmt="json")
         if echo_rows:
