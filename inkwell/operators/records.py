@@ -7,8 +7,11 @@ and drops nothing, so filtering and quarantine can account for every frame.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from inkwell.functions.files import document_uuid, file_extension, file_name, file_size_mb
 from inkwell.functions.text import strip_ws
@@ -19,6 +22,11 @@ from inkwell.schemas import RECORD, RECORD_FIELDS
 
 FRAME_KEY = ["partition", "offset"]
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+CORRUPT = T.StructField("_corrupt", T.StringType())
+# The parser writes numbers with a fraction or exponent, and -0, in its own way.
+RESPELLED_NUMBER = r"^-?(\d+\.\d+(E-?\d+)?|0|Infinity)$"
+# The next number outside of strings, after whatever precedes it.
+BARE_NUMBER = r'\G((?:[^"\d-]|"(?:[^"\\]|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
 
 
 def build_records(files: DataFrame, pages: DataFrame | None = None,
@@ -44,43 +52,56 @@ def record_json() -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in RECORD_FIELDS]), {"ignoreNullFields": "false"})
 
 
+def _stands_alone(text: Column) -> Column:
+    """True when nothing but white space follows the object that ``text`` begins with. Most
+    texts have their first closing brace at the end; others are counted as an array."""
+    ends_at_first = F.locate("}", text) == F.length(F.rtrim(text, F.lit(" \t\n\r")))
+    return ends_at_first | F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
 def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object: its top level parses as an object
-    (``json_object_keys`` walks only the top-level members) and nothing but
-    JSON white space follows the closing brace. This costs far less than a
-    second full parse. A second object or other text after the first is told by
-    the length of the text as an array. Only texts with an apostrophe are parsed
-    in full, since the reader would take it for a quote."""
-    ends_as_object = F.rtrim(text, F.lit(" \t\n\r")).endswith("}")
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    strict = F.from_json(text, "map<string,string>", STRICT).isNotNull()
-    quoted = F.when(text.contains("'"), strict).otherwise(F.lit(True))
-    return F.coalesce(F.json_object_keys(text).isNotNull() & ends_as_object & alone & quoted, F.lit(False))
-
-
-def checked_fields(text: Column, record: Column) -> list[Column]:
-    """The six fields of ``record``, parsed from ``text``; an object or array in a text
-    field gives NULL, as any member of the wrong type does."""
-    def checked(name: str) -> Column:
-        value = record[name]
-        if RECORD[name].dataType.typeName() != "string":
-            return value.alias(name)
-        member = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant"))
-        nested = F.substring(value, 1, 1).isin("{", "[") & F.coalesce(member.rlike("^(OBJECT|ARRAY)"), F.lit(False))
-        return F.when(nested, F.lit(None)).otherwise(value).alias(name)
-
-    return [checked(c) for c in RECORD_FIELDS]
+    """True when the text is one valid JSON object."""
+    valid = F.from_json(text, "map<string,string>", STRICT).isNotNull() & _stands_alone(text)
+    return F.coalesce(valid, F.lit(False))
+
+
+def parse_records(rows: DataFrame, text: Column) -> DataFrame:
+    """``rows`` with ``_valid`` (the text is one JSON object) and the six record fields.
+
+    Each text is parsed once. Only where a text field may have come from a number, an object
+    or an array is it parsed again: a number keeps its spelling, and the others give NULL."""
+    parsed = F.from_json(text, T.StructType([*RECORD, CORRUPT]), {**STRICT, "columnNameOfCorruptRecord": CORRUPT.name})
+    # A record is also marked as corrupt when a member has the wrong type.
+    whole = (F.col("_record").isNotNull() & F.col(f"_record.{CORRUPT.name}").isNull()) | F.from_json(
+        text, "map<string,string>", STRICT).isNotNull()
+    rows = rows.withColumn("_record", parsed).withColumn("_valid", F.coalesce(whole & _stands_alone(text), F.lit(False)))
+
+    names = [f.name for f in RECORD if f.dataType == T.StringType()]
+    numeric = {n: F.col(f"_record.{n}").rlike(RESPELLED_NUMBER) for n in names}
+    nested = {n: F.substring(f"_record.{n}", 1, 1).isin("{", "[") for n in names}
+
+    def again(which: dict[str, Column], source: Column, kind: str) -> Column:
+        wanted = reduce(Column.__or__, [F.coalesce(c, F.lit(False)) for c in which.values()])
+        return F.when(wanted, F.from_json(source, ", ".join(f"{n} {kind}" for n in names), STRICT))
+
+    rows = (rows.withColumn("_spelled", again(numeric, F.regexp_replace(text, BARE_NUMBER, '$1"$2"'), "string"))
+            .withColumn("_objects", again(nested, text, "map<string,string>"))
+            .withColumn("_arrays", again(nested, text, "array<string>")))
+
+    def field(name: str) -> Column:
+        value = F.col(f"_record.{name}")
+        if name in names:
+            lost = nested[name] & (F.col(f"_objects.{name}").isNotNull() | F.col(f"_arrays.{name}").isNotNull())
+            value = F.when(lost, None).when(numeric[name], F.col(f"_spelled.{name}")).otherwise(value)
+        return F.when(F.col("_valid"), value).alias(name)
+
+    return rows.select("*", *[field(n) for n in RECORD_FIELDS]).drop("_record", "_spelled", "_objects", "_arrays")
 
 
 def decode_frames(frames: DataFrame) -> DataFrame:
     """Frames with their value as text and the six decoded record fields."""
-    text = F.col("value").cast("string")
-    return (frames.withColumn("value_text", text)
-            .withColumn("_null_value", F.col("value").isNull())
-            .withColumn("_valid", is_json_object(F.col("value_text")))
-            .withColumn("_record", F.when(F.col("_valid"), F.from_json(F.col("value_text"), RECORD, STRICT)))
-            .select("*", *checked_fields(F.col("value_text"), F.col("_record")))
-            .drop("_record"))
+    frames = frames.withColumn("value_text", F.col("value").cast("string")).withColumn("_null_value", F.col("value").isNull())
+    return parse_records(frames, F.col("value_text"))
 
 
 def decode_records(frames: DataFrame) -> DataFrame:
@@ -140,8 +161,4 @@ def read_log_lines(lines: DataFrame) -> DataFrame:
     not one JSON object gives NULL fields and corrupt true."""
     text = strip_ws(F.col("line"))
     kept = lines.withColumn("_text", text).where(F.col("_text") != "")
-    valid = is_json_object(F.col("_text"))
-    return (kept.withColumn("_valid", valid)
-            .withColumn("_record", F.when(F.col("_valid"), F.from_json(F.col("_text"), RECORD, STRICT)))
-            .select("part_file", "line_no", *checked_fields(F.col("_text"), F.col("_record")),
-                    (~F.col("_valid")).alias("corrupt")))
+    return parse_records(kept, F.col("_text")).select("part_file", "line_no", *RECORD_FIELDS, (~F.col("_valid")).alias("corrupt"))
