@@ -25,10 +25,12 @@ def stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Hint a broadcast when ``df`` (a stored table of short rows) has at most
-    ``max_rows`` rows; larger tables are left to a shuffled join."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_values: int = 100_000, values: Column | None = None) -> DataFrame:
+    """Hint a broadcast when ``df`` (a stored table) holds at most ``max_values`` rows, or
+    ``values`` in all its rows together if they are lists; larger tables are left to a
+    shuffled join."""
+    held = df.limit(max_values + 1).count() if values is None else df.agg(F.sum(values)).first()[0] or 0
+    return F.broadcast(df) if held <= max_values else df
 
 
 def text_function(prepare: Callable[[], Callable[[list[str | None]], pa.Array]], returns: str, rows: int = 512):

@@ -7,7 +7,6 @@ is looked up by hash, and each hit is verified word by word.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -31,23 +30,30 @@ def words_of(text: str | None) -> list[bytes]:
 
 class WindowIndex:
     """The windows of a set of test items: ``window`` consecutive words, or the whole
-    item where it has fewer. Items without words have none."""
+    item where it has fewer. Items without words have none.
+
+    All items' word numbers lie in one array. A table holds the hash and the place of each
+    window, sorted by hash, so a window takes about twenty bytes."""
 
     def __init__(self, items: list[tuple[str | None, str | None]], window: int = 10):
         self.vocabulary: dict[bytes, int] = {}
-        self.tables: dict[int, tuple[np.ndarray, dict]] = {}
-        found: dict[int, dict[int, dict]] = defaultdict(lambda: defaultdict(lambda: defaultdict(set)))
-        for item_id, text in items:
-            words = words_of(text)
-            if not words:
-                continue
-            ids = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words], np.uint64)
-            length = min(window, len(ids))
-            for at, code in enumerate(self.hashes(ids, length)):
-                found[length][int(code)][ids[at:at + length].tobytes()].add(item_id)
-        for length, windows in found.items():
-            codes = np.array(sorted(windows), np.uint64)
-            self.tables[length] = codes, {k: dict(v) for k, v in windows.items()}
+        self.names = [item_id for item_id, _ in items]
+        numbers = [np.fromiter((self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words_of(text)), np.uint32)
+                   for _, text in items]
+        sizes = np.array([len(n) for n in numbers], np.int64)
+        self.words = np.concatenate([*numbers, np.zeros(0, np.uint32)])
+        self.ends = np.cumsum(sizes)
+        left = np.repeat(self.ends, sizes) - np.arange(len(self.words))  # words from here to the item's end
+        lengths = np.repeat(np.minimum(sizes, window), sizes)
+        self.tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for length in np.unique(lengths).tolist():
+            places = np.flatnonzero((lengths == length) & (left >= length)).astype(np.uint32)
+            codes = self.hashes(self.words, length)[places]
+            order = np.argsort(codes, kind="stable")
+            self.tables[length] = codes[order], places[order]
+
+    def owners(self, places: np.ndarray) -> list[str | None]:
+        return [self.names[n] for n in np.unique(np.searchsorted(self.ends, places, "right"))]
 
     @staticmethod
     def hashes(ids: np.ndarray, length: int) -> np.ndarray:
@@ -55,7 +61,7 @@ class WindowIndex:
         count = len(ids) - length + 1
         total = np.zeros(max(count, 0), np.uint64)
         for k in range(length if count > 0 else 0):
-            total = total * np.uint64(FACTOR) + ids[k:k + count]
+            total = total * np.uint64(FACTOR) + ids[k:k + count].astype(np.uint64)
         return total
 
     def scan(self, text: str | None) -> tuple[int, list[tuple[int, int]], set]:
@@ -64,19 +70,31 @@ class WindowIndex:
         ids = np.fromiter(map(self.vocabulary.get, words, [0] * len(words)), np.uint64, len(words))
         hit, items = np.zeros(len(words) + 1, np.int64), set()
         known = np.concatenate([[0], np.cumsum(ids > 0)])
-        for length, (codes, windows) in self.tables.items():
+        for length, (codes, places) in self.tables.items():
             # Only windows made of test words alone can occur.
             starts = np.flatnonzero(known[length:] - known[:-length] == length) if len(words) >= length else []
             if not len(starts):
                 continue
             hashed = self.hashes(ids, length)[starts]
-            at = np.minimum(np.searchsorted(codes, hashed), len(codes) - 1)
-            for start, code in zip(starts[codes[at] == hashed], hashed[codes[at] == hashed]):
-                owners = windows[int(code)].get(ids[start:start + length].tobytes())
-                if owners:
-                    items |= owners
-                    hit[start] += 1
-                    hit[start + length] -= 1
+            first, end = np.searchsorted(codes, hashed), np.searchsorted(codes, hashed, "right")
+            # Most windows stand at one place in the items: these are verified together.
+            single, span = np.flatnonzero(end - first == 1), np.arange(length)
+            there = places[first[single]]
+            same = (self.words[there[:, None] + span] == ids[starts[single][:, None] + span]).all(axis=1)
+            items.update(self.owners(there[same]))
+            verified, seen = starts[single][same].tolist(), {}
+            for n in np.flatnonzero(end - first > 1):
+                wanted = ids[starts[n]:starts[n] + length]
+                key = wanted.tobytes()
+                if key not in seen:
+                    there = places[first[n]:end[n]]
+                    there = there[(self.words[there[:, None] + span] == wanted).all(axis=1)]
+                    seen[key] = len(there) > 0
+                    items.update(self.owners(there))
+                if seen[key]:
+                    verified.append(starts[n])
+            hit[verified] += 1
+            hit[np.array(verified, np.int64) + length] -= 1
         edges = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(hit[:-1]) > 0, [0]]).astype(np.int8)))
         return len(words), [(int(a), int(b) - 1) for a, b in zip(edges[::2], edges[1::2])], items
 

@@ -44,7 +44,7 @@ def drop_site_lines(pages: DataFrame, site: Column, text: Column, max_share: flo
     # is short: its mean number of lines over max_share at most.
     common = (counted.where(F.col("n") > 1).join(totals, "site").where(F.col("n") > F.col("pages") * max_share)
               .groupBy("site").agg(F.collect_list("line").alias("common")))
-    common = broadcast_if_small(stored(pages.sparkSession, common, "site-lines"))
+    common = broadcast_if_small(stored(pages.sparkSession, common, "site-lines"), values=F.size("common") + 1)
     kept = F.filter("lines", lambda x: ~F.array_contains("common", F.xxhash64(x)))
     kept = F.when(F.col("common").isNull(), F.col("lines")).otherwise(kept)
     return (split.join(common, "site", "left").withColumn("kept", kept)
