@@ -8,7 +8,7 @@ which its documents are sampled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkwell.llm.common import broadcast_if_small, row_hash, stored
@@ -40,36 +40,37 @@ def _category(column: Column) -> Column:
 
 def _with_targets(cells: DataFrame, budget: float, shares: dict[str, dict[str, float]]) -> DataFrame:
     """Adds ``to_<marginal>``: the tokens that each cell's category should have."""
+    def part(name: str, tokens: Column) -> Column:
+        if name not in shares:
+            return F.pow(tokens, F.lit(FLATTEN[name]))
+        given = F.create_map(*[F.lit(x) for k, v in shares[name].items() for x in (f"={k}", float(v))])
+        return F.coalesce(F.element_at(given, F.col(name)), F.lit(0.0))
+
+    targets = {}
     for name in MARGINALS:
-        totals = cells.groupBy(name).agg(F.sum("tokens").alias("t"))
-        if name in shares:
-            given = F.create_map(*[F.lit(x) for k, v in shares[name].items() for x in (f"={k}", float(v))])
-            totals = totals.withColumn("t", F.coalesce(F.element_at(given, F.col(name)), F.lit(0.0)))
-        else:
-            totals = totals.withColumn("t", F.pow("t", F.lit(FLATTEN[name])))
-        whole = totals.agg(F.sum("t").alias("whole"))
-        cells = cells.join(totals.join(F.broadcast(whole)).withColumn(f"to_{name}", F.col("t") / F.col("whole") * budget)
-                           .select(name, f"to_{name}"), name)
-    return cells
-
-
-def calibrate(cells: DataFrame, tolerance: float = 0.002) -> DataFrame:
+        totals = cells.groupBy(name).agg(F.sum("tokens").alias("tokens"))
+        whole = totals.agg(F.sum(part(name, F.col("tokens")))).first()[0] or 1.0
+        targets[f"to_{name}"] = part(name, F.sum("tokens").over(Window.partitionBy(name))) / whole * budget
+    return cells.withColumns(targets)
+
+
+def calibrate(cells: DataFrame, tolerance: float = 0.002, sweeps_a_job: int = 4) -> DataFrame:
     """Rake ``weight`` of the cells to their ``to_`` columns, one marginal after the other.
 
     No cell gets more weight than it has tokens, since documents are not repeated; the
-    rest of a category makes up for it where it can. The sweeps end when the weights
-    move by less than ``tolerance`` of their sum.
+    rest of a category makes up for it where it can. The sweeps end when one moves the
+    weights by less than ``tolerance`` of their sum. A window holds the cells of a category,
+    never its documents.
     """
-    spark = cells.sparkSession
     while True:
-        swept = cells.withColumn("before", F.col("weight"))
-        for name in MARGINALS:
-            sums = swept.groupBy(name).agg(F.sum("weight").alias("sum"))
-            scaled = F.when(F.col("sum") > 0, F.col("weight") * F.col(f"to_{name}") / F.col("sum")).otherwise(0.0)
-            swept = swept.join(sums, name).withColumn("weight", F.least("tokens", scaled)).drop("sum")
-        swept = stored(spark, swept, "raked-cells")
-        moved, total = swept.agg(F.sum(F.abs(F.col("weight") - F.col("before"))), F.sum("weight")).first()
-        cells = swept.drop("before")
+        for _ in range(sweeps_a_job):
+            cells = cells.withColumn("before", F.col("weight"))
+            for name in MARGINALS:
+                held = F.sum("weight").over(Window.partitionBy(name))
+                scaled = F.when(held > 0, F.col("weight") * F.col(f"to_{name}") / held).otherwise(0.0)
+                cells = cells.withColumn("weight", F.least("tokens", scaled))
+        cells = stored(cells.sparkSession, cells, "raked-cells")
+        moved, total = cells.agg(F.sum(F.abs(F.col("weight") - F.col("before"))), F.sum("weight")).first()
         if not total or moved <= tolerance * total:
             return cells
 
