@@ -20,6 +20,7 @@ from inkwell.operators.records import is_json_object
 from inkwell.schemas import DEFAULT_TOPIC, RECORD_FIELDS
 from inkwell.sinks.files import archive_plan, publish_batch
 from inkwell.sinks.versions import consume_if_stored, write_batch_once
+from inkwell.sources.growing_logs import number_lines
 
 FILE_KEY = inbox.FILE_KEY
 RECORD_COLUMNS = [*FILE_KEY, *RECORD_FIELDS, "extract_failed"]
@@ -90,9 +91,14 @@ def log_frames(lines: DataFrame, default_topic: str = DEFAULT_TOPIC) -> DataFram
 def start_log_shipper(lines: DataFrame, out_dir: str, checkpoint_dir: str, echo_rows: int = 20,
                       available_now: bool = False, kafka_options: dict | None = None) -> StreamingQuery:
     """Follow the log and publish each record to its topic, echoing records and
-    counting lines that fail to parse. The checkpoint keeps the read position."""
+    counting lines that fail to parse. The checkpoint keeps the read position.
+
+    ``lines`` is a stream of part_file, line_no and line, or of
+    :func:`inkwell.sources.growing_logs.follow_logs`."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if "line_no" not in batch.columns:
+            batch = number_lines(batch, f"{out_dir}/line_totals", batch_id)
         text = strip_ws(F.col("line"))
         checked = batch.withColumn("_blank", text == "").withColumn("_valid", is_json_object(text)).cache()
         write_batch_once(checked.agg(F.count(F.lit(1)).alias("n_lines"),
