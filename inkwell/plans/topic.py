@@ -16,7 +16,7 @@ from inkwell.functions.reply import labels_or_error
 from inkwell.functions.text import truncate
 from inkwell.functions.timefmt import processing_timestamp
 from inkwell.operators import enrich, records
-from inkwell.operators.model import DigestStandInModel, call_model as run_model_calls, stand_in_labels
+from inkwell.operators.model import DigestStandInModel, SingleMessageStandIn, call_model as run_model_calls
 from inkwell.schemas import RECORD_FIELDS
 from inkwell.session import fresh_dir
 from inkwell.sinks.index import merge_by_key
@@ -187,13 +187,11 @@ def enrichment_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.max("lag_sec").alias("max_lag_sec")))
 
 
-def enrich_single_message(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Labels through the single-message layout: one user message with the whole
-    content, and a reply with ';' between its fields, from the stand-in model."""
-    kept = _kept(spark, tables_dir)
-    part = enrich.single_document_part(F.col("file_name"), F.col("content"))
-    answer = kept.withColumn("_a", stand_in_labels(part, F.col("file_name")))
-    reply = F.concat(F.lit("category: "), F.col("_a.category"), F.lit("; summary: "), F.col("_a.summary"),
-                     F.lit("; reliability: "), F.col("_a.reliability").cast("string"))
-    return (answer.withColumn("_l", labels_or_error(reply, ";"))
-            .select(*FRAME_KEY, "uuid", "file_name", "_l.category", "_l.summary", "_l.reliability"))
+def enrich_single_message(spark: SparkSession, tables_dir: str, client_factory=SingleMessageStandIn) -> DataFrame:
+    """Labels through the single-message layout: one user message with the whole content and
+    no system message, sent once, and a reply with ';' between its fields."""
+    prompts = _kept(spark, tables_dir).withColumn("prompt", enrich.single_prompt(F.col("file_name"), F.col("content")))
+    answers = run_model_calls(prompts, "prompt", client_factory, [*FRAME_KEY, "uuid", "file_name"], system_prompt=None, max_attempts=1)
+    labelled = answers.withColumn("_l", labels_or_error(F.col("reply"), ";"))
+    return write_table(labelled.select(*FRAME_KEY, "uuid", "file_name", "_l.category", "_l.summary", "_l.reliability"),
+                       fresh_dir(spark, "single-message"))
