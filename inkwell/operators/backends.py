@@ -9,6 +9,7 @@ than letting a job run without real extraction.
 from __future__ import annotations
 
 import io
+from collections.abc import Iterator
 
 
 class PdfOcrBackend:
@@ -42,5 +43,13 @@ class PdfOcrBackend:
 
     def pdf_page_ocr(self, data: bytes) -> list[str]:
         with self._fitz.open(stream=data, filetype="pdf") as doc:
-            rendered = [page.get_pixmap().tobytes("png") for page in doc]
-        return [self._ocr(self._image.open(io.BytesIO(png)).convert("RGB")) for png in rendered]
+            return [self._ocr(self._image.open(io.BytesIO(page.get_pixmap().tobytes("png"))).convert("RGB"))
+                    for page in doc]
+
+    def split_pdf(self, data: bytes, pages: int) -> Iterator[bytes]:
+        """The PDF as PDFs of ``pages`` pages each, in order."""
+        with self._fitz.open(stream=data, filetype="pdf") as doc:
+            for first in range(0, doc.page_count, pages):
+                with self._fitz.open() as part:
+                    part.insert_pdf(doc, from_page=first, to_page=min(first + pages, doc.page_count) - 1)
+                    yield part.tobytes()

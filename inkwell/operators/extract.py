@@ -130,57 +130,97 @@ PAGE_SCHEMA = T.StructType([
 ])
 
 
-def _page_rows(backend, path, mtime, fmt, data) -> list[tuple]:
-    rows = []
+PART_SCHEMA = T.StructType([*PAGE_SCHEMA.fields,
+                            T.StructField("format", T.StringType()),
+                            T.StructField("layer_pages", T.IntegerType()),
+                            T.StructField("part", T.BinaryType())])
+
+
+def _pdf_parts(backend, data: bytes, pages_per_part: int) -> Iterator[tuple[int, bytes]]:
+    """A PDF cut into PDFs of few pages, each with the number of pages before it. It stays
+    whole when the backend cannot cut it."""
+    try:
+        parts = list(backend.split_pdf(data, pages_per_part)) if hasattr(backend, "split_pdf") else []
+    except Exception:
+        parts = []
+    for i, part in enumerate(parts or [data]):
+        yield i * pages_per_part, part
+
+
+def _layers_or_parts(backend, fmt: str, data: bytes, pages_per_part: int) -> Iterator[tuple]:
+    """Finished pages where a PDF has a text layer, else the parts that need OCR, as
+    (page_no, layer_text, ocr_text, format, layer_pages, part)."""
     if fmt == "image":
-        try:
-            text = backend.ocr_image(data)
-        except Exception:
-            text = None
-        rows.append((path, mtime, 1, None, text))
-        return rows
+        yield 1, None, None, fmt, None, data
+        return
     try:
         layers = list(backend.pdf_text_layers(data))
     except Exception:
         layers = None
-    if layers is not None and "".join(layers):
-        return [(path, mtime, i + 1, t, None) for i, t in enumerate(layers)]
+    if layers and "".join(layers):
+        for i, text in enumerate(layers):
+            yield i + 1, text, None, None, None, None
+        return
+    parts = list(_pdf_parts(backend, data, pages_per_part))
+    for i, (before, part) in enumerate(parts):
+        here = None
+        if layers is not None:
+            left = max(len(layers) - before, 0)
+            here = left if i == len(parts) - 1 else min(left, pages_per_part)
+        yield before + 1, None, None, fmt, here, part
+
+
+def _recognized(backend, first: int, fmt: str, layer_pages: int | None, part: bytes) -> list[tuple]:
+    """The pages of one part, as (page_no, layer_text, ocr_text); NULL texts where OCR failed."""
     try:
-        ocr = list(backend.pdf_page_ocr(data))
+        texts = [backend.ocr_image(part)] if fmt == "image" else list(backend.pdf_page_ocr(part))
     except Exception:
-        ocr = None
-    if layers is None and ocr is None:
-        return [(path, mtime, 1, None, None)]
-    n = max(len(layers or []), len(ocr or []))
-    for i in range(n):
-        layer = layers[i] if layers is not None and i < len(layers) else None
-        text = ocr[i] if ocr is not None and i < len(ocr) else None
-        rows.append((path, mtime, i + 1, layer, text))
-    return rows
+        if layer_pages is None:
+            return [(first, None, None)]
+        texts = []
+    known = layer_pages or 0
+    return [(first + i, "" if i < known else None, texts[i] if i < len(texts) else None)
+            for i in range(max(known, len(texts)))]
 
 
 def render_pages(files: DataFrame, backend_factory: Callable[[], object],
-                 num_partitions: int | None = None) -> DataFrame:
+                 num_partitions: int | None = None, pages_per_part: int = 25) -> DataFrame:
     """Page rows for the PDF and image files, computed by a backend in the tasks.
 
     ``backend_factory`` is a picklable callable that builds the backend once per
     task; the backend offers ``ocr_image(bytes)``, ``pdf_text_layers(bytes)`` and
     ``pdf_page_ocr(bytes)``. OCR of PDF pages runs only when the layer text of
-    the whole file is empty or unreadable. File bytes are spread over
-    ``num_partitions`` tasks first, because OCR cost is per file, not per byte.
+    the whole file is empty or unreadable.
+
+    Text layers are read where the files are. What needs OCR, which takes far longer, is
+    then spread over ``num_partitions`` tasks (by default as many as a shuffle has). If
+    the backend also offers ``split_pdf(bytes, pages)``, which cuts a PDF into PDFs of so
+    many pages, a long scan is cut into parts of ``pages_per_part`` pages, so that many
+    tasks share it and none renders all of it.
     """
-    ship_package(files.sparkSession)
+    spark = files.sparkSession
+    ship_package(spark)
     todo = (with_format(files).where(F.col("format").isin("pdf", "image") & (F.col("length") > 0))
             .select(*FILE_KEY, "format", "content"))
-    if num_partitions:
-        todo = todo.repartition(num_partitions, *FILE_KEY)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read_layers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         backend = backend_factory()
         for batch in batches:
-            rows = []
             for path, mtime, fmt, data in batch.itertuples(index=False):
-                rows.extend(_page_rows(backend, path, mtime, fmt, data))
-            yield pd.DataFrame(rows, columns=PAGE_SCHEMA.fieldNames())
+                rows = [(path, mtime, *row) for row in _layers_or_parts(backend, fmt, data, pages_per_part)]
+                yield pd.DataFrame(rows, columns=PART_SCHEMA.fieldNames()).astype({"layer_pages": "Int32"})
 
-    return todo.mapInPandas(run, PAGE_SCHEMA)
+    def recognize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        backend = backend_factory()
+        for batch in batches:
+            waiting = batch["part"].notna()
+            yield batch.loc[~waiting, PAGE_SCHEMA.fieldNames()]
+            for row in batch[waiting].itertuples(index=False):
+                known = None if pd.isna(row.layer_pages) else int(row.layer_pages)
+                pages = _recognized(backend, row.page_no, row.format, known, row.part)
+                yield pd.DataFrame([(row.path, row.modificationTime, *page) for page in pages],
+                                   columns=PAGE_SCHEMA.fieldNames())
+
+    tasks = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (todo.mapInPandas(read_layers, PART_SCHEMA).repartition(tasks, *FILE_KEY, "page_no")
+            .mapInPandas(recognize, PAGE_SCHEMA))
