@@ -137,7 +137,11 @@ def dashboard_refresh(index: DataFrame, exclude_errors: bool = False) -> DataFra
     """
     index = without_errors(index, exclude_errors)
     shared_dir(index.sparkSession)
-    base = chart_base(index).checkpoint(eager=True)
+    return charts_from_base(chart_base(index).checkpoint(eager=True))
+
+
+def charts_from_base(base: DataFrame) -> DataFrame:
+    """The seven charts from stored rows of :func:`chart_base`."""
     null_int, null_long, null_double = (F.lit(None).cast(t) for t in ("int", "long", "double"))
 
     def ratio(num: str, den: str) -> Column:
