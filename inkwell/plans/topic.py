@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from inkwell.functions.reply import labels_or_error
 from inkwell.functions.text import truncate
 from inkwell.functions.timefmt import processing_timestamp
-from inkwell.operators import enrich, records
+from inkwell.operators import bulk, enrich, records
 from inkwell.operators.model import DigestStandInModel, SingleMessageStandIn, call_model as run_model_calls
 from inkwell.schemas import RECORD_FIELDS
 from inkwell.session import fresh_dir
@@ -147,6 +147,25 @@ def call_model(spark: SparkSession, tables_dir: str, client_factory=DigestStandI
     return write_table(calls, out_dir)
 
 
+def bulk_label_backlog(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       max_file_bytes: int = 200_000, service=bulk.stand_in_service) -> DataFrame:
+    """Label the whole topic through the model's bulk service, each distinct message once.
+
+    ``service`` is given the written requests and the folder for its answers, JSON lines of
+    (request_id, reply); the default is an offline stand-in.
+    """
+    out_dir = out_dir or fresh_dir(spark, "bulk-labels")
+    message = enrich.user_prompt(F.col("file_name"), F.col("content"))
+    documents = write_table(_kept(spark, tables_dir).select(*FRAME_KEY, "uuid", message.alias("message"))
+                            .withColumn("request_id", F.md5("message")), f"{out_dir}/documents")
+    run_dir = fresh_dir(spark, "bulk-requests")
+    requests = bulk.write_requests(documents.select("request_id", "message"), f"{run_dir}/requests", max_file_bytes)
+    service(requests, f"{run_dir}/answers")
+    answers = spark.read.schema(bulk.ANSWER_SCHEMA).json(f"{run_dir}/answers")
+    return write_table(bulk.join_answers(documents.select(*FRAME_KEY, "uuid", "request_id"), requests, answers),
+                       f"{out_dir}/labels")
+
+
 def category_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn categories from the index, predict them for the kept frames, save the
     model, and store the agreement with the recorded model's labels."""
