@@ -48,3 +48,28 @@ def ranked_search(index: DataFrame, queries: list[str], k: int = 10, saturation:
     best = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id", "row")
     return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query", "rank", "doc_id", "score"))
+
+
+def category_keywords(index: DataFrame, k: int = 10, min_docs: int = 3) -> DataFrame:
+    """The ``k`` words that set each category's documents apart from all, as (category, rank,
+    token, n_docs, score).
+
+    With p the share of the category's rows that hold a word and q the share of all rows,
+    the score is (p - q) * p / q: it grows with how common and how particular the word is.
+    Words in fewer than ``min_docs`` rows of the category, or no more common there than
+    elsewhere, are left out. Rows without a category count in q alone. Texts are read once; only
+    counts per category and word are shuffled, and each category's best are picked before
+    they meet in one task.
+    """
+    per_category = index.groupBy("category").agg(F.count("*").alias("n_rows"))
+    n_all = index.agg(F.count("*").alias("n_all"))
+    held = (index.select("category", F.explode(F.array_distinct(text_tokens(F.col("content")))).alias("token"))
+            .groupBy("category", "token").agg(F.count("*").alias("n_docs"))
+            .withColumn("n_holding", F.sum("n_docs").over(Window.partitionBy("token"))))
+    p, q = F.col("n_docs") / F.col("n_rows"), F.col("n_holding") / F.col("n_all")
+    scored = (held.where(F.col("category").isNotNull() & (F.col("n_docs") >= min_docs))
+              .join(per_category, "category").join(F.broadcast(n_all))
+              .withColumn("score", F.round((p - q) * p / q, 9)).where(F.col("score") > 0))
+    best = Window.partitionBy("category").orderBy(F.desc("score"), "token")
+    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("category", "rank", "token", "n_docs", "score"))

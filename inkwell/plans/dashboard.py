@@ -101,6 +101,11 @@ def ranked_search(spark: SparkSession, tables_dir: str, queries: list[str] | Non
     return search.ranked_search(_index(spark, tables_dir), STOCK_QUERIES if queries is None else queries)
 
 
+def category_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that set each category's documents apart."""
+    return search.category_keywords(_index(spark, tables_dir))
+
+
 def validate_enrichment(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flag rows that break the reply contract and write them to their own table."""
     out_dir = out_dir or fresh_dir(spark, "enrichment-problems")
