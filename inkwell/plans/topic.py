@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from inkwell.functions.reply import labels_or_error
 from inkwell.functions.text import truncate
 from inkwell.functions.timefmt import processing_timestamp
-from inkwell.operators import bulk, enrich, records
+from inkwell.operators import bulk, enrich, long_texts, records
 from inkwell.operators.model import DigestStandInModel, SingleMessageStandIn, call_model as run_model_calls
-from inkwell.schemas import RECORD_FIELDS
+from inkwell.schemas import CATEGORIES, RECORD_FIELDS
 from inkwell.session import fresh_dir
 from inkwell.sinks.index import merge_by_key
 from inkwell.sinks.tables import write_table
@@ -166,6 +166,22 @@ def bulk_label_backlog(spark: SparkSession, tables_dir: str, out_dir: str | None
                        f"{out_dir}/labels")
 
 
+def label_long_documents(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         summarize=long_texts.stand_in_summaries) -> DataFrame:
+    """Label documents from their whole text: long ones are summarized piece by piece until
+    they fit into one request. The labels are an offline stand-in's, by the MD5 of that request."""
+    out_dir = out_dir or fresh_dir(spark, "long-documents")
+    kept = write_table(_kept(spark, tables_dir).select(*FRAME_KEY, "uuid", "file_name", F.col("content").alias("text"))
+                       .withColumn("id", F.monotonically_increasing_id()), f"{out_dir}/documents")
+    final = long_texts.condense(kept, summarize)
+    h = F.conv(F.substring(F.md5(enrich.user_prompt(F.col("file_name"), F.col("text"))), 1, 8), 16, 10).cast("long")
+    category = F.element_at(F.array(*[F.lit(c) for c in CATEGORIES]), (h % 7 + 1).cast("int"))
+    labelled = kept.drop("text").join(final, "id").select(
+        *FRAME_KEY, "uuid", "file_name", category.alias("category"), F.substring("text", 1, 600).alias("summary"),
+        (h % 10 + 1).cast("int").alias("reliability"), (F.col("n_pieces") + 1).alias("n_requests"))
+    return write_table(labelled, f"{out_dir}/labels")
+
+
 def category_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn categories from the index, predict them for the kept frames, save the
     model, and store the agreement with the recorded model's labels."""
