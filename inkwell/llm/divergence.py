@@ -10,12 +10,12 @@ once, with the number of its places.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,45 +26,56 @@ from inkwell.session import ship_package
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 BILLION = 1_000_000_000
 SMOOTHING = 5
-HELD_TERMS = 200_000
+PIECE_BYTES = 1 << 21  # of text that is cut into words at once
+HELD_COUNTS = 1 << 20  # rows that a task sums up before it hands them over
+SENT_COUNTS = 1 << 16  # rows that are handed over at once
 HELD_PAIRS = 1 << 20  # node pairs that are followed at once
 COUNTS = "lang string, source string, term string, n long, docs long"
+SENT = pa.schema({"lang": pa.string(), "source": pa.string(), "term": pa.string(), "n": pa.int64(), "docs": pa.int64()})
+
+
+def merged(counts: list[pa.Table]) -> pa.Table:
+    """The counts of several tables, summed up by language, source and term."""
+    found = pa.concat_tables(counts).unify_dictionaries().group_by(["lang", "source", "term"], use_threads=False)
+    return found.aggregate([("n", "sum"), ("docs", "sum")]).rename_columns(SENT.names).combine_chunks()
+
+
+def piece_counts(texts: pa.RecordBatch) -> pa.Table:
+    """Occurrences and documents of each term by language and source in a few texts."""
+    text, lang, source = (column.cast(pa.string()).fill_null("") for column in texts.columns)
+    spaced = pc.binary_join_element_wise("", text, " ")  # the space in front gives each text an empty term
+    letters = pa.py_buffer(spaced.buffers()[2].to_pybytes().translate(LETTERS))
+    words = pc.ascii_split_whitespace(pa.StringArray.from_buffers(len(spaced), spaced.buffers()[1], letters))
+    terms = words.flatten().dictionary_encode()
+    doc = np.repeat(np.arange(len(words)), pc.list_value_length(words))
+    pairs, n = np.unique(doc * len(terms.dictionary) + terms.indices.to_numpy(), return_counts=True)
+    doc, term = np.divmod(pairs, len(terms.dictionary))
+    term = pa.DictionaryArray.from_arrays(pa.array(term, pa.int32()), terms.dictionary)
+    lang, source = (column.dictionary_encode().take(pa.array(doc)) for column in (lang, source))
+    return merged([pa.table({"lang": lang, "source": source, "term": term, "n": n, "docs": np.ones_like(n)})])
 
 
 def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences and documents of each term by language and source, summed up within the
     task as far as they fit. Each group also gets a row with an empty term."""
-    held, size = defaultdict(dict), 0
+    held = []
 
-    def flush() -> pa.RecordBatch:
-        rows = [(*group, term, *counts) for group, terms in held.items() for term, counts in terms.items()]
-        columns = list(zip(*rows)) or [()] * 5
-        kinds = [pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64()]
-        arrays = [pa.array(column, kind) for column, kind in zip(columns, kinds)]
-        return pa.RecordBatch.from_arrays([*arrays[:2], arrays[2].cast(pa.string()), *arrays[3:]], ["lang", "source", "term", "n", "docs"])
+    def flush() -> Iterator[pa.RecordBatch]:
+        counts = merged(held)
+        held.clear()
+        for start in range(0, len(counts), SENT_COUNTS):
+            yield from counts.slice(start, SENT_COUNTS).cast(SENT).to_batches()
 
     for batch in batches:
-        for start in range(0, batch.num_rows, 256):
-            for text, lang, source in zip(*(c.slice(start, 256).to_pylist() for c in batch.columns)):
-                terms = held[lang or "", source or ""]
-                size -= len(terms)
-                terms.setdefault(b"", [0, 0])
-                own: dict[bytes, int] = defaultdict(int)
-                for word in (text or "").encode().translate(LETTERS).split():
-                    own[word] += 1
-                for word, n in own.items():
-                    if word in terms:
-                        counts = terms[word]
-                        counts[0] += n
-                        counts[1] += 1
-                    else:
-                        terms[word] = [n, 1]
-                size += len(terms)
-                if size > HELD_TERMS:
-                    yield flush()
-                    held.clear()
-                    size = 0
-    yield flush()
+        ends = np.cumsum(pc.binary_length(batch.column(0)).fill_null(0))
+        starts = np.flatnonzero(np.diff(ends // PIECE_BYTES, prepend=-1))
+        for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
+            held.append(piece_counts(batch.slice(start, stop - start)))
+            if sum(map(len, held)) > HELD_COUNTS:
+                yield from flush()
+    if held:
+        yield from flush()
+    pa.default_memory_pool().release_unused()  # later tasks run in the same process
 
 
 def share(n: Column, total: Column, terms: Column) -> Column:
@@ -150,11 +161,14 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, top_terms: int = 50,
     bounds the counts (terms times sources) that one task holds."""
     spark = docs.sparkSession
     ship_package(spark)
-    counts = docs.select("text", "lang", "source").mapInArrow(count_terms, COUNTS)
-    counts = stored(spark, counts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")), "term-counts")
-
-    terms = counts.where("term <> ''").groupBy("lang", "term").agg(F.sum("n").alias("all"), F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
-    terms = stored(spark, terms.drop("docs"), "terms")
+    # Each term is brought to one place, where rare terms are dropped before anything is written.
+    counts = docs.select("text", "lang", "source").mapInArrow(count_terms, COUNTS).repartition("lang", "term")
+    counts = counts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    in_lang = Window.partitionBy("term", "lang")
+    counts = counts.withColumns({"all": F.sum("n").over(in_lang), "docs": F.sum("docs").over(in_lang)})
+    counts = stored(spark, counts.where((F.col("docs") >= min_docs) | (F.col("term") == "")).drop("docs"), "term-counts")
+
+    terms = stored(spark, counts.where("term <> ''").select("lang", "term", "all").distinct(), "terms")
     sizes = counts.where("term = ''").groupBy("lang").agg(F.count("*").alias("sources")).join(
         terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("all").alias("lang_total")), "lang", "left").fillna(0)
     blocks = F.greatest(F.ceil(F.col("terms") * F.col("sources") / cells), F.lit(1))
@@ -164,7 +178,7 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, top_terms: int = 50,
     block = F.pmod(F.xxhash64("term"), "blocks").alias("block")
     slots = terms.join(sizes, "lang").select("lang", "term", "all", "terms", "lang_total", block).withColumn(
         "slot", F.row_number().over(Window.partitionBy("lang", "block").orderBy(F.desc("all"), "term")) - 1)
-    used = stored(spark, counts.drop("docs").join(slots, ["lang", "term"]), "used-terms")
+    used = stored(spark, counts.drop("all").join(slots, ["lang", "term"]), "used-terms")
     block_sizes = used.groupBy("lang", "block").agg((F.max("slot") + 1).alias("size"))
     totals = used.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = stored(spark, counts.where("term = ''").select("lang", "source").join(totals, ["lang", "source"], "left").fillna(0, ["total"]), "sources")

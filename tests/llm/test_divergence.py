@@ -2,10 +2,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from inkwell.llm.divergence import Forest, share, shares, source_divergence
+from inkwell.llm.divergence import Forest, count_terms, share, shares, source_divergence
 
 from pyspark.sql import functions as F
 
@@ -42,6 +43,21 @@ def test_divergence_equals_a_plain_computation(spark):
     assert source_divergence(table.limit(0)).count() == 0
 
 
+def test_a_task_hands_over_each_term_once():
+    words = ["".join(chr(97 + i // 26**k % 26) for k in range(4)) for i in range(80_000)]
+    text = " ".join(words)
+    texts = [text, None, " ", text.upper() + ".", "aaaa AAAA é", *[text] * 5]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "lang": ["en"] * 9 + [None], "source": ["a"] * 4 + ["b"] * 6})
+    counts = Counter()
+    for part in count_terms(iter([batch, batch.slice(0, 0), batch.slice(1)])):
+        counts.update((*row[:3], *(row[3:] if row[2] else ())) for row in zip(*(c.to_pylist() for c in part.columns)))
+    want = Counter({("en", "a", ""): 1, ("en", "b", ""): 1, ("", "b", ""): 1, ("en", "b", "é", 2, 2): 1})
+    for word in words:
+        extra = word == "aaaa"
+        want.update([("en", "a", word, 3, 3), ("en", "b", word, 8 + 4 * extra, 8 + 2 * extra), ("", "b", word, 2, 2)])
+    assert counts == want
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.integers(-1, 2), min_size=8, max_size=8), min_size=2, max_size=4))
 def test_trees_pair_every_leaf_once(rows):
